@@ -70,7 +70,7 @@ def running_sums(df: DataFrame, order: Sequence[Column], values: Sequence[str],
     """
     keys = [F.col(g) for g in group] + list(order)
     data = _sorted_partitions(df, keys, partitions)
-    data = data.withColumn("_rk_g", F.to_json(_group_key(group)))
+    data = data.withColumn("_rk_g", F.to_json(_group_key(group)) if group else F.lit(""))
     cum_names = [f"{v}{suffix}" for v in values]
     schema = T.StructType(data.schema.fields + [T.StructField(c, T.DoubleType()) for c in cum_names])
 
