@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from holdfast.session import shared_dir
+
 _PID, _POS = "_rk_pid", "_rk_pos"
 
 
 def _sorted_partitions(df: DataFrame, keys: Sequence[Column], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id()
     pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)

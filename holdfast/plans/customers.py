@@ -9,6 +9,7 @@ from holdfast.functions.rules import segment_group, UNKNOWN
 from holdfast.operators import clean, features, labels, segments
 from holdfast.plans.common import ShopData
 from holdfast.schemas import CHURN_LABELS, MODEL_FEATURES
+from holdfast.session import shared_dir
 from holdfast.sources import sinks
 
 
@@ -91,6 +92,7 @@ def segment_share_forecast(spark: SparkSession, data_dir: str, steps: int = 6) -
     iteration runs over small, lineage-free inputs.
     """
     data = ShopData(spark, data_dir)
+    shared_dir(spark)
     trans = _transitions(data).cache()
     try:
         matrix = segments.markov_matrix(trans).checkpoint(eager=True)

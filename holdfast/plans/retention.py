@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import utc_date
 from holdfast.operators import interventions as iv
 from holdfast.operators import recommend
 from holdfast.plans.common import ShopData
@@ -122,7 +123,7 @@ def coupon_budget_allocation(spark: SparkSession, data_dir: str,
     data = ShopData(spark, data_dir)
     log = data.raw("retention_log")
     if today is None:
-        today = log.agg(F.max(F.to_date(F.col("action_ts")))).first()[0]
+        today = log.agg(F.max(utc_date("action_ts"))).first()[0]
     budget = iv.coupon_budget(data.raw("coupon_budget"), F.lit(today).cast("date"))
     return sinks.replace(iv.allocate_budget(log, budget), f"{data.store}/coupon_allocation")
 

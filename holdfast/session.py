@@ -2,14 +2,15 @@
 
 Stored tables (clean tables, the panel, the action log, reports) go below
 one shared folder that every executor can reach. The folder is the one the
-cluster names in ``spark.checkpoint.dir``; jobs read it from the session and
-never fall back to a machine-local temporary folder.
+cluster names in ``spark.checkpoint.dir``; jobs read it from the session and,
+on a cluster, never fall back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,16 +42,18 @@ def build_session(app_name: str = "holdfast", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: stored tables must live where every
-    executor and a restarted job can find them.
+    On a cluster the setting must be present: stored tables must live where
+    every executor and a restarted job can find them. A local session
+    (``local[...]`` master) that names none gets a fresh folder of its own,
+    set as the session's checkpoint folder, so single-machine runs work.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for stored tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for stored tables")
+        value = tempfile.mkdtemp(prefix="holdfast-")
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 

@@ -8,6 +8,7 @@ then switch"). Library code only ever removes what it wrote itself.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -40,7 +41,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     """
     writer = df.write.mode("errorifexists" if mode == "error" else mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
@@ -59,25 +60,29 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
 def replace(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as the current version of the table at ``path``; read it back.
 
-    The rows go to a fresh version folder and a pointer file then names it,
-    so a reader of the previous version is never disturbed and ``df`` may
-    itself read the table it replaces.
+    The rows go to a fresh version folder, and only then is a pointer row
+    appended to ``_versions``; readers take the newest pointer. Appends are
+    committed atomically, so a reader sees either the old or the new
+    version, never a half-written one, and ``df`` may itself read the table
+    it replaces.
     """
     spark = df.sparkSession
-    version = f"{path}/v={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "current string").coalesce(1) \
-        .write.mode("overwrite").json(f"{path}/_current")
-    return spark.read.parquet(version)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    location = f"{path}/v={version}"
+    df.write.mode("errorifexists").parquet(location)
+    spark.createDataFrame([(version, location)], "version string, location string") \
+        .coalesce(1).write.mode("append").json(f"{path}/_versions")
+    return spark.read.parquet(location)
 
 
 def current(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version written by ``replace``, or None."""
     try:
-        row = spark.read.json(f"{path}/_current").first()
+        row = (spark.read.schema("version string, location string").json(f"{path}/_versions")
+               .orderBy(F.desc("version")).first())
     except AnalysisException:
         return None
-    return spark.read.parquet(row["current"]) if row else None
+    return spark.read.parquet(row["location"]) if row else None
 
 
 def insert_new(target_path: str, batch: DataFrame, keys: Sequence[str]) -> int:
@@ -186,3 +191,81 @@ def check_contract(df: DataFrame, key: str, required: Sequence[str]) -> DataFram
     checks.append(F.when(F.coalesce(F.col("_dup"), F.lit(False)), F.lit("duplicate_key")))
     return (flagged.select(F.col(key), F.explode(F.array(*checks)).alias("violation"))
             .where(F.col("violation").isNotNull()))
+
+
+def _manifest_path(path: str) -> str:
+    return f"{path}/_manifests"
+
+
+def month_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Current (month, location) rows of a month-partitioned table.
+
+    A table laid out by ``write_time_partitioned`` starts with every month
+    in its own folder; ``compact_cold`` later moves months to new locations.
+    Manifests are appended with a version, and the newest version wins.
+    """
+    try:
+        versions = spark.read.schema("version string, month string, location string") \
+            .json(_manifest_path(path))
+        latest = versions.agg(F.max("version").alias("version"))
+        found = versions.join(latest, "version").select("month", "location")
+        if found.take(1):
+            return found
+    except AnalysisException:
+        pass
+    months = spark.read.parquet(path).select("month").distinct()
+    return months.select("month", F.lit(path).alias("location"))
+
+
+def read_months(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Read a month-partitioned table through its manifest, optionally only some months.
+
+    Only the folders of the wanted months are listed and read.
+    """
+    entries = month_manifest(spark, path)
+    if months is not None:
+        entries = entries.where(F.col("month").isin(list(months)))
+    frames = []
+    for loc, rows in _group_rows(entries.collect()).items():
+        dirs = [f"{loc}/month={m}" for m in rows]
+        frames.append(spark.read.option("basePath", loc).parquet(*dirs))
+    if not frames:
+        return spark.read.parquet(path).limit(0)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _group_rows(rows) -> dict[str, list[str]]:
+    grouped: dict[str, list[str]] = {}
+    for r in rows:
+        grouped.setdefault(r["location"], []).append(r["month"])
+    return grouped
+
+
+def compact_cold(spark: SparkSession, path: str, as_of, cluster_by: str, date_col: str,
+                 days: int = 30) -> DataFrame:
+    """Rewrite months that ended ``days`` before ``as_of`` clustered and compressed.
+
+    Cold months are written, sorted by ``cluster_by`` and ``date_col`` with
+    zstd, to a new folder; a new manifest version then points those months
+    there while newer months keep their files. Nothing that a reader may be
+    using is overwritten. Returns the new manifest.
+    """
+    entries = month_manifest(spark, path)
+    cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
+    month_end = F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01"))))
+    cold = [r["month"] for r in entries.where(month_end < cutoff).select("month").collect()]
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    location = f"{path}/_compacted/v={version}"
+    if cold:
+        data = read_months(spark, path, cold)
+        (data.repartition("month").sortWithinPartitions("month", cluster_by, date_col)
+         .write.option("compression", "zstd").partitionBy("month").parquet(location))
+    cold_set = set(cold)
+    moved = entries.select("month", F.when(F.col("month").isin(list(cold_set)), F.lit(location))
+                           .otherwise(F.col("location")).alias("location"))
+    manifest = moved.select(F.lit(version).alias("version"), "month", "location")
+    manifest.coalesce(1).write.mode("append").json(_manifest_path(path))
+    return manifest
