@@ -160,7 +160,8 @@ def daily_activity(orders: DataFrame, payments: DataFrame, events: DataFrame,
                   .select(F.col("user_id").alias("customer_id"),
                           utc_date("event_time").alias("feature_date"),
                           zero.alias("o"), F.lit(None).cast(MONEY).alias("g"),
-                          *[F.col("event_type").isin(*v).cast("long").alias(k) for k, v in names.items()],
+                          *[F.coalesce(F.col("event_type").isin(*v), F.lit(False)).cast("long").alias(k)
+                            for k, v in names.items()],
                           F.lit(1).cast("long").alias("t")))
     return (order_rows.unionByName(event_rows)
             .where(F.col("customer_id").isNotNull() & F.col("feature_date").isNotNull())

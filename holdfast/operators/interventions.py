@@ -166,4 +166,4 @@ def effectiveness(log: DataFrame, by: Sequence[str] = ("recommended_action",),
             .agg(F.count(F.lit(1)).alias(count_name),
                  F.avg(F.col("responded").cast("int")).alias("response_rate"),
                  F.avg(F.col("converted_14d").cast("int")).alias("conversion_rate"),
-                 F.avg(F.col("revenue_14d").cast("double")).alias("avg_revenue_14d")))
+                 F.avg("revenue_14d").cast("double").alias("avg_revenue_14d")))

@@ -60,4 +60,5 @@ def export_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = clean.purchase_events(data.clean("orders"), data.clean("order_items"))
     path = f"{data.store}/purchase_events_csv"
     sinks.export_csv(events, path, [F.col("event_time"), F.col("session_id")])
-    return spark.read.schema(PURCHASE_EVENT_SCHEMA).option("header", True).csv(path)
+    return (spark.read.schema(PURCHASE_EVENT_SCHEMA).option("header", True)
+            .option("timestampFormat", sinks.CSV_TIMESTAMP_FORMAT).csv(path))

@@ -154,13 +154,18 @@ def next_id(spark: SparkSession, path: str, id_col: str) -> int:
     return int(top or 0) + 1
 
 
+# Timestamps in CSV files keep microseconds and the UTC offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def export_csv(df: DataFrame, path: str, order: Sequence[Column]) -> None:
     """Write CSV part files with a header, globally ordered across files.
 
     ``orderBy`` range-partitions the rows, so part 0 holds the earliest
     rows and each part file is sorted; no single-file coalesce.
     """
-    df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
+    (df.orderBy(*order).write.mode("overwrite").option("header", True)
+     .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
 
 def write_time_partitioned(df: DataFrame, path: str, date_col: str, cluster_by: str,
