@@ -250,3 +250,45 @@ def feature_panel(orders: DataFrame, payments: DataFrame, events: DataFrame,
     if keep_helpers:
         return panel.select(*panel_columns(windows), "_is_last")
     return panel.select(*panel_columns(windows))
+
+
+def panel_rows_at(daily: DataFrame, dates: DataFrame, date_col: str = "as_of_date",
+                  windows: Sequence[int] = PANEL_WINDOWS, as_of: bool = False) -> DataFrame:
+    """Panel feature values at given dates, computed from the sparse daily table.
+
+    ``dates`` is a small table of dates (broadcast; a handful of month ends or
+    one observation end). For each customer and date it returns what the
+    dense panel row would hold: ``recency_days`` and the trailing sums
+    ``f_N``, ``m_N``, ``views_N``, ``events_N``. With ``as_of`` False the row
+    exists only when the date lies within the customer's panel (first to last
+    active day); with ``as_of`` True a date after the last active day takes
+    the last panel row instead (``feature_date`` = that day), and dates
+    before the first active day give no row.
+
+    This touches (active days x dates) rows instead of building the dense
+    panel (customers x calendar days) and running windows over it; the
+    filler days of the panel hold zero measures, so the sums are the same.
+    """
+    span = Window.partitionBy("customer_id")
+    sparse = daily.select("*", F.min("feature_date").over(span).alias("_first"),
+                          F.max("feature_date").over(span).alias("_last"))
+    d = dates.select(F.col(date_col).alias("_d"), *[c for c in dates.columns if c != date_col])
+    # dates is a small, caller-bounded table.
+    j = sparse.crossJoin(F.broadcast(d)).where(F.col("_first") <= F.col("_d"))
+    if not as_of:
+        j = j.where(F.col("_d") <= F.col("_last"))
+    e = F.least(F.col("_d"), F.col("_last"))
+    j = j.withColumn("_e", e).where(F.col("feature_date") <= F.col("_e"))
+    aggs = [F.max(F.when(F.col("daily_orders") > 0, F.col("feature_date"))).alias("_last_order")]
+    for n in windows:
+        inside = F.col("feature_date") > F.date_sub(F.col("_e"), n)
+        for measure, stem in ROLLING_STEMS:
+            dtype = MONEY if measure == "daily_gmv" else "long"
+            aggs.append(F.coalesce(F.sum(F.when(inside, F.col(measure))), F.lit(0)).cast(dtype)
+                        .alias(f"{stem}_{n}"))
+    keys = ["customer_id", "_d", "_e", *[c for c in dates.columns if c != date_col]]
+    out = j.groupBy(*keys).agg(*aggs)
+    recency = F.coalesce(F.datediff("_e", "_last_order"), F.lit(NO_ORDER_RECENCY)).cast("int")
+    return out.select("customer_id", F.col("_d").alias(date_col), F.col("_e").alias("feature_date"),
+                      *[c for c in dates.columns if c != date_col], recency.alias("recency_days"),
+                      *[f"{stem}_{n}" for n in windows for _, stem in ROLLING_STEMS])

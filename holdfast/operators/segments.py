@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.rules import segment_label
+from holdfast.operators.features import panel_rows_at
 from holdfast.schemas import MONEY
 
 
@@ -20,24 +21,18 @@ def snapshot_months(obs: DataFrame, n: int = 6) -> DataFrame:
             .select("month_start", F.last_day("month_start").alias("month_end")))
 
 
-def features_as_of(panel: DataFrame, months: DataFrame) -> DataFrame:
+def features_as_of(daily: DataFrame, months: DataFrame) -> DataFrame:
     """For each customer and month, the panel row dated last on or before the month end.
 
     The panel runs densely from each customer's first to last active day, so
-    that row is either the one dated on the month end or, when the panel
-    stops earlier, the customer's last row (``_is_last``). Only those
-    candidate rows meet the month table, which is a broadcast of ``n`` rows;
-    customers whose panel starts after a month end are absent from it.
-    Missing recency becomes 999 and missing measures 0.
+    that row is the one on the month end or, when the panel stops earlier,
+    the customer's last row; customers whose panel starts after a month end
+    are absent from it. The values come straight from the sparse daily table
+    (``features.panel_rows_at``) against the broadcast month table.
     """
-    cand = panel.where(F.col("_is_last") | (F.dayofmonth(F.date_add("feature_date", 1)) == 1))
-    cond = ((cand["feature_date"] == F.col("month_end"))
-            | (cand["_is_last"] & (cand["feature_date"] < F.col("month_end"))))
-    return (cand.join(F.broadcast(months), cond, "inner")
-            .select("customer_id", "month_start", "month_end", "feature_date",
-                    F.coalesce("recency_days", F.lit(999)).alias("recency_days"),
-                    F.coalesce("f_30", F.lit(0)).alias("f_30"),
-                    F.coalesce("m_30", F.lit(0)).cast(MONEY).alias("m_30")))
+    rows = panel_rows_at(daily, months, date_col="month_end", windows=(30,), as_of=True)
+    return rows.select("customer_id", "month_start", "month_end", "feature_date",
+                       "recency_days", "f_30", "m_30")
 
 
 def monthly_segments(as_of: DataFrame) -> DataFrame:

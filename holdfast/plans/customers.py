@@ -53,7 +53,7 @@ def segment_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _transitions(data: ShopData) -> DataFrame:
     months = segments.snapshot_months(data.obs)
-    as_of = segments.features_as_of(data.panel(keep_helpers=True), months)
+    as_of = segments.features_as_of(data.daily, months)
     return segments.segment_transitions(segments.monthly_segments(as_of))
 
 
@@ -103,12 +103,15 @@ def segment_share_forecast(spark: SparkSession, data_dir: str, steps: int = 6) -
 
 
 def _model_dataset(data: ShopData) -> DataFrame:
+    """Panel features on the observation-end date joined to the churn labels.
+
+    Only customers whose panel covers the observation end have that row;
+    their features are computed from the sparse daily table at that one date.
+    """
+    at_end = features.panel_rows_at(data.daily, data.obs, date_col="obs_end", windows=(30, 90))
     lab = data.labels()
-    panel = data.panel()
-    return (lab.join(panel, (lab["customer_id"] == panel["customer_id"])
-                     & (panel["feature_date"] == lab["obs_end"]))
-            .select(lab["customer_id"], panel["feature_date"], *[panel[c] for c in MODEL_FEATURES],
-                    *[lab[c] for c in CHURN_LABELS]))
+    return (lab.join(at_end.drop("obs_end"), "customer_id")
+            .select("customer_id", "feature_date", *MODEL_FEATURES, *CHURN_LABELS))
 
 
 def churn_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
