@@ -27,7 +27,7 @@ from holdfast.operators.features import PANEL_EVENT_NAMES
 from holdfast.schemas import RAW_SCHEMAS
 
 
-def raw_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def raw_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Raw clickstream files under ``source`` (a folder or glob) as a stream, in file order."""
     return (spark.readStream.schema(RAW_SCHEMAS["web_events"])
             .option("maxFilesPerTrigger", max_files_per_trigger)
