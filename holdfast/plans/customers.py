@@ -13,6 +13,12 @@ from holdfast.session import shared_dir
 from holdfast.sources import sinks
 
 
+# Prefixes that mark where a global id came from in the unified daily table:
+# clickstream visitors and order-side customers.
+CLICKSTREAM_ID_TAG = "web_"
+ORDER_ID_TAG = "olist_"
+
+
 def customer_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense daily customer panel; replaces the stored panel and returns it."""
     data = ShopData(spark, data_dir)
@@ -144,8 +150,8 @@ def daily_rollups_sql_path(spark: SparkSession, data_dir: str) -> DataFrame:
     behavior = features.behavior_daily(data.clean("events"))
     spend = features.order_spend_daily(features.order_values(data.clean("orders"),
                                                              data.clean("order_items")))
-    b_tag = clean.tag_ids(behavior, "user_id", "web_")
-    s_tag = clean.tag_ids(spend, "customer_id", "olist_")
+    b_tag = clean.tag_ids(behavior, "user_id", CLICKSTREAM_ID_TAG)
+    s_tag = clean.tag_ids(spend, "customer_id", ORDER_ID_TAG)
     sinks.insert_new(f"{store}/behavior_daily", behavior, ["user_id", "activity_date"])
     sinks.insert_new(f"{store}/order_spend_daily", spend, ["customer_id", "activity_date"])
     sinks.insert_new(f"{store}/behavior_daily_tagged", b_tag, ["global_customer_id", "activity_date"])
