@@ -130,3 +130,18 @@ def test_hot_plans_have_no_python_udfs(spark, data_root):
     for df in (data.panel(), data.labels(), data.segments()):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_csv_and_json_feeds_keep_declared_types(spark, scratch):
+    from holdfast.sources.tables import read_raw
+    # Made-up customer rows; the zip prefix has a leading zero and a city spans two lines.
+    with open(os.path.join(scratch, "shop_customers.csv"), "w") as f:
+        f.write('customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n')
+        f.write('c1,u1,01234,"sao\npaulo",SP\n')
+    with open(os.path.join(scratch, "shop_customers.json"), "w") as f:
+        f.write('{"customer_id": "c2", "customer_unique_id": "u2", "customer_zip_code_prefix": "00099",'
+                ' "customer_city": "rio", "customer_state": "RJ"}\n')
+    csv_row = read_raw(spark, scratch, "shop_customers", fmt="csv").first()
+    json_row = read_raw(spark, scratch, "shop_customers", fmt="json").first()
+    assert csv_row["customer_zip_code_prefix"] == "01234" and csv_row["customer_city"] == "sao\npaulo"
+    assert json_row["customer_zip_code_prefix"] == "00099"
