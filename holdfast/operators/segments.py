@@ -73,8 +73,10 @@ def latest_shares(transitions: DataFrame) -> DataFrame:
     latest = transitions.agg(F.max("snapshot_month").alias("snapshot_month"))
     rows = transitions.join(F.broadcast(latest), "snapshot_month")
     counts = rows.groupBy("segment_label").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("segment_label",
-                         (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
+    # One row: the number of customers in the latest month.
+    total = counts.agg(F.sum("n").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "segment_label", (F.col("n") / F.col("_total")).alias("share"))
 
 
 def share_forecast(shares: DataFrame, matrix: DataFrame, steps: int = 6) -> DataFrame:
