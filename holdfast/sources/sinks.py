@@ -172,14 +172,14 @@ def write_time_partitioned(df: DataFrame, path: str, date_col: str, cluster_by:
                            mode: str = "overwrite") -> None:
     """Lay a table out by month of ``date_col``, rows sorted by key and date in files.
 
-    Rows are range-partitioned on (month, key), so each task holds a
-    contiguous slice: it writes into one or two month folders, a busy month
-    is spread over several tasks, and files hold disjoint key ranges. A
-    filter on the month prunes folders, and min/max statistics on the sorted
-    key let readers skip row groups.
+    Rows are rebalanced by month: each task writes into one month folder,
+    adaptive execution splits a busy month over several tasks and merges
+    small ones, and no sampling pass over the input is needed. Within files
+    rows are sorted by key and date. A filter on the month prunes folders,
+    and min/max statistics on the sorted key let readers skip row groups.
     """
     out = (df.withColumn("month", F.date_format(date_col, "yyyy-MM"))
-           .repartitionByRange("month", cluster_by)
+           .hint("rebalance", "month")
            .sortWithinPartitions("month", cluster_by, date_col))
     out.write.mode(mode).partitionBy("month").parquet(path)
 
@@ -269,7 +269,7 @@ def compact_cold(spark: SparkSession, path: str, as_of, cluster_by: str, date_co
     location = f"{path}/_compacted/v={version}"
     if cold:
         data = read_months(spark, path, cold)
-        (data.repartitionByRange("month", cluster_by).sortWithinPartitions("month", cluster_by, date_col)
+        (data.hint("rebalance", "month").sortWithinPartitions("month", cluster_by, date_col)
          .write.option("compression", "zstd").partitionBy("month").parquet(location))
     cold_set = set(cold)
     moved = entries.select("month", F.when(F.col("month").isin(list(cold_set)), F.lit(location))
