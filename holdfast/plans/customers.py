@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,10 +154,14 @@ def daily_rollups_sql_path(spark: SparkSession, data_dir: str) -> DataFrame:
                                                              data.clean("order_items")))
     b_tag = clean.tag_ids(behavior, "user_id", CLICKSTREAM_ID_TAG)
     s_tag = clean.tag_ids(spend, "customer_id", ORDER_ID_TAG)
-    sinks.insert_new(f"{store}/behavior_daily", behavior, ["user_id", "activity_date"])
-    sinks.insert_new(f"{store}/order_spend_daily", spend, ["customer_id", "activity_date"])
-    sinks.insert_new(f"{store}/behavior_daily_tagged", b_tag, ["global_customer_id", "activity_date"])
-    sinks.insert_new(f"{store}/order_spend_daily_tagged", s_tag, ["global_customer_id", "activity_date"])
+    steps = [(f"{store}/behavior_daily", behavior, ["user_id", "activity_date"]),
+             (f"{store}/order_spend_daily", spend, ["customer_id", "activity_date"]),
+             (f"{store}/behavior_daily_tagged", b_tag, ["global_customer_id", "activity_date"]),
+             (f"{store}/order_spend_daily_tagged", s_tag, ["global_customer_id", "activity_date"])]
+    # The four roll-ups are independent jobs; the scheduler runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(sinks.insert_new, *step) for step in steps]:
+            future.result()
     unified = features.unified_daily(spark.read.parquet(f"{store}/behavior_daily_tagged"),
                                      spark.read.parquet(f"{store}/order_spend_daily_tagged"))
     sinks.insert_new(f"{store}/unified_daily", unified, ["global_customer_id", "feature_date"])
