@@ -75,9 +75,10 @@ def generate_interventions(spark: SparkSession, data_dir: str, now: dt.datetime
     """Select this run's targets and append them to the stored action log.
 
     The log is partitioned by run id and written with dynamic partition
-    overwrite, so rerunning the same run replaces its rows. New rows are
-    checked against the log's key and NOT NULL rules before the append.
-    Returns this run's rows.
+    overwrite, so rerunning the same run replaces its rows (and the files a
+    reader of that run's earlier rows was using). New rows are checked
+    against the log's key and NOT NULL rules before the append. Returns this
+    run's rows.
     """
     data = ShopData(spark, data_dir)
     now = now or default_run_time(data)
