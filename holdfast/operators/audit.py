@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.functions.columns import floor_days_between, utc_date
-from holdfast.functions.quantiles import exact_quantiles, quantile_columns
+from holdfast.functions.quantiles import quantile_columns
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

@@ -184,7 +184,7 @@ def densify(daily: DataFrame, end: Column | None = None, keep_helpers: bool = Fa
     their last activity. Running totals and the last order day are computed on
     the sparse rows and carried onto the filler days they cover, which is
     exact because filler days add nothing. With ``keep_helpers`` the columns
-    ``_cum_*``, ``_last_order_date`` and ``_is_last`` stay on the output.
+    ``_cum_*`` and ``_last_order_date`` stay on the output.
     """
     w = _customer_window()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -203,11 +203,10 @@ def densify(daily: DataFrame, end: Column | None = None, keep_helpers: bool = Fa
                  "customer_id", F.col("_day").alias("feature_date"),
                  *[F.when(F.col("_day") == F.col("feature_date"), F.col(m))
                    .otherwise(F.lit(0).cast(daily.schema[m].dataType)).alias(m) for m in measures],
-                 *[f"_cum_{m}" for m, _ in ROLLING_STEMS], "_last_order_date",
-                 (F.col("_next").isNull() & (F.col("_day") == upper)).alias("_is_last")))
+                 *[f"_cum_{m}" for m, _ in ROLLING_STEMS], "_last_order_date"))
     if keep_helpers:
         return dense
-    return dense.drop(*[f"_cum_{m}" for m, _ in ROLLING_STEMS], "_last_order_date", "_is_last")
+    return dense.drop(*[f"_cum_{m}" for m, _ in ROLLING_STEMS], "_last_order_date")
 
 
 def rolling_features(dense: DataFrame, windows: Sequence[int] = PANEL_WINDOWS) -> DataFrame:
@@ -242,13 +241,13 @@ def panel_columns(windows: Sequence[int] = PANEL_WINDOWS) -> list[str]:
 
 
 def feature_panel(orders: DataFrame, payments: DataFrame, events: DataFrame,
-                  windows: Sequence[int] = PANEL_WINDOWS, end: Column | None = None,
-                  keep_helpers: bool = False) -> DataFrame:
-    """The dense daily customer panel from clean orders, payments and events."""
+                  windows: Sequence[int] = PANEL_WINDOWS, end: Column | None = None) -> DataFrame:
+    """The dense daily customer panel from clean orders, payments and events.
+
+    With ``end``, every customer's panel runs on to that date.
+    """
     daily = daily_activity(orders, payments, events)
     panel = rolling_features(densify(daily, end=end, keep_helpers=True), windows)
-    if keep_helpers:
-        return panel.select(*panel_columns(windows), "_is_last")
     return panel.select(*panel_columns(windows))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.operators import clean, features, labels
 from holdfast.session import store_dir
@@ -47,18 +46,13 @@ class ShopData:
         """One row: the observation end."""
         return labels.observation_end(self.daily, self.clean("events").select("event_time"))
 
-    def panel(self, keep_helpers: bool = False) -> DataFrame:
+    def panel(self) -> DataFrame:
         """The dense daily customer feature panel."""
         return features.feature_panel(self.clean("orders"), self.clean("payments"),
-                                      self.clean("events"), keep_helpers=keep_helpers)
+                                      self.clean("events"))
 
     def labels(self) -> DataFrame:
         return labels.churn_labels_multi(self.daily, self.obs)
 
     def segments(self) -> DataFrame:
         return labels.customer_segments(labels.rfm_snapshot(self.daily, self.obs))
-
-
-def cast_like(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Select ``columns`` in order, cast to the given Spark SQL types."""
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])

@@ -773,3 +773,17 @@ SELECT coalesce(b.gid, s.gid) AS global_customer_id, coalesce(b.d, s.d) AS featu
        coalesce(s.num_orders, 0) AS num_orders, CAST(coalesce(s.total_spent, 0) AS DECIMAL(18,2)) AS total_spent,
        b.last_event_time
 FROM b FULL OUTER JOIN s ON b.gid = s.gid AND b.d = s.d"""
+
+# Month-end panel rows, labelled 1 when no order follows within 90 days; only
+# snapshots whose 90 days end on or before the observation end.
+FORWARD_CHURN_SNAPSHOTS_SQL = f"""WITH {PANEL_CTES},
+snaps AS (
+  SELECT p.*, (SELECT min(q.feature_date) FROM panel0 q
+               WHERE q.customer_id = p.customer_id AND q.daily_orders > 0
+                 AND q.feature_date > p.feature_date) AS next_order
+  FROM panel p WHERE p.feature_date = last_day(p.feature_date))
+SELECT customer_id, feature_date, recency_days, f_30, m_30, views_30, events_30, f_90, m_90, views_90,
+       events_90,
+       CAST(CASE WHEN next_order IS NULL OR next_order > feature_date + 90 THEN 1 ELSE 0 END AS INTEGER)
+         AS churn_forward
+FROM snaps, obs WHERE feature_date + 90 <= obs.obs_end"""
