@@ -85,7 +85,8 @@ def share_forecast(shares: DataFrame, matrix: DataFrame, steps: int = 6) -> Data
     A label with no outgoing row keeps its whole share. Every label of the
     shares or the matrix appears at every step, possibly with share 0. Both
     inputs are bounded by the number of segment labels, so every join is a
-    broadcast of at most labels squared rows.
+    broadcast of at most labels squared rows. Each step is checkpointed, so
+    step k reads step k-1's stored shares instead of recomputing the chain.
     """
     spark = shares.sparkSession
     labels = (shares.select("segment_label")
@@ -99,15 +100,18 @@ def share_forecast(shares: DataFrame, matrix: DataFrame, steps: int = 6) -> Data
                                  F.col("segment_label").alias("b"),
                                  F.col("transition_prob").alias("p"))
                    .unionByName(stay))
+    labels = labels.checkpoint(eager=True)
+    step_matrix = step_matrix.checkpoint(eager=True)
     current = shares.select(F.col("segment_label").alias("a"), F.col("share").alias("s"))
     out = None
     for k in range(1, steps + 1):
         nxt = (current.join(F.broadcast(step_matrix), "a")
                .groupBy(F.col("b").alias("segment_label"))
                .agg(F.sum(F.col("s") * F.col("p")).alias("share")))
-        full = (labels.join(nxt, "segment_label", "left")
+        full = (labels.join(F.broadcast(nxt), "segment_label", "left")
                 .select(F.lit(k).alias("step"), "segment_label",
-                        F.coalesce("share", F.lit(0.0)).alias("share")))
+                        F.coalesce("share", F.lit(0.0)).alias("share"))
+                .checkpoint(eager=True))
         out = full if out is None else out.unionByName(full)
         current = full.select(F.col("segment_label").alias("a"), F.col("share").alias("s"))
     if out is None:
