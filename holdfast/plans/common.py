@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import clean, features, labels
+from holdfast.schemas import CLEAN_SCHEMAS, CLEAN_TABLES
+from holdfast.sources import sinks
 from holdfast.session import store_dir
 from holdfast.sources.tables import read_raw
 
@@ -14,23 +16,38 @@ from holdfast.sources.tables import read_raw
 class ShopData:
     """The raw feeds in ``data_dir`` and the tables derived from them.
 
-    Every property is a lazy DataFrame; nothing runs until an action. The
-    clean tables and the sparse daily activity are recomputed by each job
-    from the raw feeds, so every job's work grows with its inputs.
+    Every property is a lazy DataFrame; nothing runs until an action. A
+    folder of raw feeds is treated as one delivery: clean tables come from
+    the store once ``raw_to_clean_load`` has loaded that folder, otherwise
+    they are cleaned from the raw feeds on the fly.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self._stored: dict[str, bool] = {}
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, table)
 
-    def clean(self, name: str) -> DataFrame:
-        from holdfast.schemas import CLEAN_TABLES
+    def clean_from_raw(self, name: str) -> DataFrame:
+        """Clean table ``name`` computed from its raw feed."""
         raw_name, _ = CLEAN_TABLES[name]
         return clean.CLEANERS[name](self.raw(raw_name))
 
+    def clean(self, name: str) -> DataFrame:
+        """Clean table ``name``: the stored one if the load has run, else from the raw feed.
+
+        Once ``raw_to_clean_load`` has stored the clean tables for this
+        folder, jobs read them instead of repeating the key deduplication.
+        """
+        stored = f"{self.store}/clean/{name}"
+        if name not in self._stored:
+            self._stored[name] = sinks.table_exists(self.spark, stored)
+        if self._stored[name]:
+            return self.spark.read.parquet(stored).select(*CLEAN_SCHEMAS[name].fieldNames())
+        return self.clean_from_raw(name)
+
     @property
     def store(self) -> str:
         return store_dir(self.spark, self.data_dir)
