@@ -55,7 +55,7 @@ def _action_log_path(data: ShopData) -> str:
     """The stored action log, seeded from the logged history on first use."""
     path = f"{data.store}/action_log"
     if not sinks.table_exists(data.spark, path):
-        sinks.write_table(data.raw("retention_log"), path, "overwrite", partition_by=["run_id"])
+        sinks.write_table(data.raw("retention_log"), path, "append", partition_by=["run_id"])
     return path
 
 

@@ -18,8 +18,8 @@ PURCHASE_EVENT_SCHEMA = ("event_time timestamp, customer_id string, product_id s
 
 def _panel_layout(data: ShopData) -> str:
     path = f"{data.store}/panel_by_month"
-    if not sinks.table_exists(data.spark, path):
-        sinks.write_time_partitioned(data.panel(), path, "feature_date", "customer_id")
+    if not sinks.has_layout(data.spark, path):
+        sinks.write_month_layout(data.panel(), path, "feature_date", "customer_id")
     return path
 
 
@@ -27,7 +27,7 @@ def panel_time_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel partitioned by month and sorted by customer and date; read it back."""
     data = ShopData(spark, data_dir)
     path = f"{data.store}/panel_by_month"
-    sinks.write_time_partitioned(data.panel(), path, "feature_date", "customer_id")
+    sinks.write_month_layout(data.panel(), path, "feature_date", "customer_id")
     return sinks.read_months(spark, path).select(*PANEL_KEYS)
 
 
@@ -58,7 +58,7 @@ def export_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one purchase event per valid order line as CSV in time order; read it back."""
     data = ShopData(spark, data_dir)
     events = clean.purchase_events(data.clean("orders"), data.clean("order_items"))
-    path = f"{data.store}/purchase_events_csv"
-    sinks.export_csv(events, path, [F.col("event_time"), F.col("session_id")])
+    location = sinks.export_csv(events, f"{data.store}/purchase_events_csv",
+                                [F.col("event_time"), F.col("session_id")])
     return (spark.read.schema(PURCHASE_EVENT_SCHEMA).option("header", True)
-            .option("timestampFormat", sinks.CSV_TIMESTAMP_FORMAT).csv(path))
+            .option("timestampFormat", sinks.CSV_TIMESTAMP_FORMAT).csv(location))

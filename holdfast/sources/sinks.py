@@ -29,15 +29,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet.
 
     ``overwrite`` replaces rows and schema, ``append`` adds rows, ``ignore``
-    keeps an existing table (materialise once) and ``error`` fails on one.
-    With ``partition_by`` and the session's dynamic partition-overwrite mode,
-    an overwrite replaces only the partitions present in ``df``, which makes
-    a rerun of one batch or run idempotent.
+    keeps an existing table (materialise once) and ``error`` (the default)
+    fails on one. With ``partition_by`` the overwrite is dynamic: it replaces
+    only the partitions present in ``df`` (one load batch, one run, one
+    month), which makes a rerun of that batch or run idempotent.
     """
     writer = df.write.mode("errorifexists" if mode == "error" else mode)
     if partition_by:
@@ -49,11 +49,11 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     """Materialise ``df`` at ``path`` unless a readable table is already there.
 
     Returns the stored table. A folder left by a failed write holds no
-    committed files and is not readable, so it is written again.
+    committed files and is not readable, so the rows are added to it.
     """
     spark = df.sparkSession
     if not table_exists(spark, path):
-        write_table(df, path, "overwrite")
+        write_table(df, path, "append")
     return spark.read.parquet(path)
 
 
@@ -158,18 +158,26 @@ def next_id(spark: SparkSession, path: str, id_col: str) -> int:
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def export_csv(df: DataFrame, path: str, order: Sequence[Column]) -> None:
+def new_version(path: str) -> str:
+    """A fresh, time-ordered version folder below ``path``."""
+    return f"{path}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def export_csv(df: DataFrame, path: str, order: Sequence[Column]) -> str:
     """Write CSV part files with a header, globally ordered across files.
 
     ``orderBy`` range-partitions the rows, so part 0 holds the earliest
-    rows and each part file is sorted; no single-file coalesce.
+    rows and each part file is sorted; no single-file coalesce. Each export
+    goes to a new version folder below ``path``, which is returned.
     """
-    (df.orderBy(*order).write.mode("overwrite").option("header", True)
-     .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
+    location = new_version(path)
+    (df.orderBy(*order).write.mode("errorifexists").option("header", True)
+     .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(location))
+    return location
 
 
 def write_time_partitioned(df: DataFrame, path: str, date_col: str, cluster_by: str,
-                           mode: str = "overwrite") -> None:
+                           mode: str = "errorifexists") -> None:
     """Lay a table out by month of ``date_col``, rows sorted by key and date in files.
 
     Rows are rebalanced by month: each task writes into one month folder,
@@ -265,8 +273,8 @@ def compact_cold(spark: SparkSession, path: str, as_of, cluster_by: str, date_co
     cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
     month_end = F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01"))))
     cold = [r["month"] for r in entries.where(month_end < cutoff).select("month").collect()]
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    location = f"{path}/_compacted/v={version}"
+    location = new_version(f"{path}/_compacted")
+    version = location.rsplit("v=", 1)[1]
     if cold:
         data = read_months(spark, path, cold)
         (data.hint("rebalance", "month").sortWithinPartitions("month", cluster_by, date_col)
@@ -277,3 +285,29 @@ def compact_cold(spark: SparkSession, path: str, as_of, cluster_by: str, date_co
     manifest = moved.select(F.lit(version).alias("version"), "month", "location")
     manifest.coalesce(1).write.mode("append").json(_manifest_path(path))
     return manifest
+
+
+def write_month_layout(df: DataFrame, path: str, date_col: str, cluster_by: str) -> DataFrame:
+    """Store ``df`` month-partitioned in a new version folder and make it current.
+
+    A new manifest version then points every month at the new folder; earlier
+    versions stay untouched for readers that still use them. Returns the
+    manifest.
+    """
+    spark = df.sparkSession
+    location = new_version(path)
+    write_time_partitioned(df, location, date_col, cluster_by)
+    months = spark.read.parquet(location).select("month").distinct()
+    version = location.rsplit("v=", 1)[1]
+    manifest = months.select(F.lit(version).alias("version"), "month", F.lit(location).alias("location"))
+    manifest.coalesce(1).write.mode("append").json(_manifest_path(path))
+    return manifest
+
+
+def has_layout(spark: SparkSession, path: str) -> bool:
+    """True when a month layout with a manifest exists at ``path``."""
+    try:
+        return bool(spark.read.schema("version string, month string, location string")
+                    .json(_manifest_path(path)).take(1))
+    except AnalysisException:
+        return False

@@ -52,7 +52,10 @@ def shop(spark):
     order("f1", "F", "2024-03-31", pays=[20])
     order("h1", "H", "2024-07-02", pays=[10])
     order("i1", "I", "2021-10-05", pays=[10])
-    ms = lambda day: int(_ts(day).timestamp() * 1000)
+
+    def ms(day):
+        return int(_ts(day).timestamp() * 1000)
+
     events = [(ms("2024-06-30"), "E", "view", "p1", None),
               (ms("2024-06-28"), "G", "view", "p1", None),
               (ms("2024-06-30"), "G", "cart", "p2", None)]
