@@ -229,3 +229,23 @@ def test_delivery_one_hour_early_is_minus_one_day(spark):
                                    "order_purchase_ts timestamp, order_delivered_customer_ts timestamp")
     r = audit.delivery_stats(orders).first()
     assert r["min_days"] == -1 and r["n_negative"] == 1
+
+
+def test_group_models_guards_and_fit(spark):
+    from holdfast.plans.modeling import group_models
+    # Made-up modelling rows: group "big" has both classes with a planted signal,
+    # "small" is under the size limit and "one" has a single class.
+    rows = []
+    for i in range(60):
+        y = i % 2
+        rows.append((f"b{i}", "big", 100 + 200 * y + i % 7, i % 3, float(i % 5), y))
+    rows += [(f"s{i}", "small", 10, 1, 1.0, i % 2) for i in range(5)]
+    rows += [(f"o{i}", "one", 10, 1, 1.0, 0) for i in range(20)]
+    ds = spark.createDataFrame(rows, "customer_id string, segment_group string, recency_days int, "
+                                     "f_30 long, m_30 double, churn_90d int")
+    for c in ("views_30", "events_30", "f_90", "m_90", "views_90", "events_90"):
+        ds = ds.withColumn(c, F.lit(0))
+    got = {r["segment_group"]: (r["status"], r["roc_auc"]) for r in group_models(ds, min_rows=10).collect()}
+    assert got["small"] == ("SKIP_small", None)
+    assert got["one"] == ("SKIP_single_class_overall", None)
+    assert got["big"][0] == "OK" and got["big"][1] > 0.9
