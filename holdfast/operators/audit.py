@@ -82,18 +82,44 @@ def numeric_summary(spec: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFra
         "table_name", "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
+# Below this many values a sketch cannot meet a 0.001 x n rank bound: the bound is
+# under one position, so those (small, cheap) groups get exact quantiles instead.
+EXACT_BELOW = 2000
+
+
+def _bounded_quantiles(long: DataFrame, value: str, named: dict[str, float], group: Sequence[str],
+                       accuracy: int, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Quantiles within 0.001 x n ranks: sketches for large groups, exact for small ones.
+
+    The sketch (rank error at most n / ``accuracy``) runs over every group
+    in one aggregation; exact quantiles run only over groups with fewer
+    than ``exact_below`` values, a bounded amount of data.
+    """
+    group = list(group)
+    if not group:
+        raise ValueError("group columns are required")
+    probs = list(named.values())
+    sketch = long.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"),
+                                      F.percentile_approx(value, probs, accuracy).alias("_q"))
+    # One row per group whose size is under the limit: a bounded broadcast.
+    small = sketch.where(F.col("_n") < exact_below).select(*group)
+    exact = quantile_columns(long.join(F.broadcast(small), group), value, named, group=group)
+    exact = exact.select(*group, *[F.col(k).alias(f"_e_{k}") for k in named])
+    out = sketch.join(exact, group, "left")
+    return out.select(*group, *[F.coalesce(F.col(f"_e_{k}"), F.col("_q")[i].cast("double")).alias(k)
+                                for i, k in enumerate(named)])
+
+
 def approx_numeric_summary(spec: dict[str, tuple[DataFrame, Sequence[str]]],
                            accuracy: int = 10000) -> DataFrame:
-    """As ``numeric_summary`` with sketch quartiles of rank error at most n / ``accuracy``."""
+    """As ``numeric_summary`` with quartiles within 0.001 x count ranks of the exact ones."""
     long = _long_values(spec, "double").where(F.col("value").isNotNull())
-    qs = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return (long.groupBy("table_name", "column_name")
-            .agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-                 F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-                 qs.alias("_q"), F.max("value").alias("max"))
-            .select("table_name", "column_name", "count", "mean", "std", "min",
-                    F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("q3"), "max"))
+    keys = ["table_name", "column_name"]
+    basic = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    q = _bounded_quantiles(long, "value", QUARTILES, keys, accuracy)
+    return basic.join(q, keys).select(*keys, "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def top_values(spec: dict[str, tuple[DataFrame, Sequence[str]]], k: int = 5) -> DataFrame:
@@ -267,12 +293,13 @@ def heavy_keys(per_key: DataFrame, key: str = "user_id", col: str = "n_events",
 def approx_key_quantiles(per_key: DataFrame, col: str = "n_events",
                          probs: Sequence[float] = (0.5, 0.9, 0.99, 0.999),
                          accuracy: int = 10000) -> DataFrame:
-    """Sketch quantiles of per-key counts (rank error at most n / ``accuracy``) and exact n."""
-    agg = per_key.agg(F.percentile_approx(col, list(probs), accuracy).alias("_q"),
-                      F.count(F.lit(1)).alias("n_users"))
-    return agg.select(F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-                                             F.col("_q").cast("array<double>").alias("value"))).alias("z"),
-                      "n_users").select(F.col("z.p").alias("p"), F.col("z.value").alias("value"), "n_users")
+    """Quantiles of per-key counts within 0.001 x n ranks, and the exact number of keys."""
+    named = {f"q{i}": float(p) for i, p in enumerate(probs)}
+    one = per_key.select(F.lit(1).alias("_all"), F.col(col).cast("double").alias("_v"))
+    q = _bounded_quantiles(one, "_v", named, ["_all"], accuracy)
+    n = per_key.agg(F.count(F.lit(1)).alias("n_users"))
+    pairs = F.array(*[F.struct(F.lit(p).alias("p"), F.col(k).alias("value")) for k, p in named.items()])
+    return q.crossJoin(n).select(F.explode(pairs).alias("z"), "n_users").select("z.p", "z.value", "n_users")
 
 
 def id_overlap(customers: DataFrame, events: DataFrame) -> DataFrame:
