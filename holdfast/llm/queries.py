@@ -5,10 +5,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.embeddings import near_duplicate_vectors
+from holdfast.llm.mixing import mix_sources
 from holdfast.llm.near_duplicates import near_duplicates
+from holdfast.llm.packing import pack_documents
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +24,23 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     found = near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, percent=85)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources weigh 5, 2, 1, 5, 2, 1, ..."""
+    mixed = mix_sources(table(spark, data_dir, "documents"))
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents as token ids in as few sequences of 2,048 as the search finds.
+
+    ``tokenizer`` is a tokenizer file, by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label that point almost the same way."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
