@@ -14,6 +14,7 @@ than evenly spread trigrams is undetermined.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +32,14 @@ DEPENDENCE = 8.0        # overlapping trigrams count as independent after divisi
 PSEUDO = 5.0            # documents that the level above counts for in a smoothed prior
 UNDETERMINED = "und"
 
+NUMBERS = re.compile(rb"[^\s]*[0-9][^\s]*")  # words with a digit tell nothing of the language
+LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
+
 
 def trigram_places(text: bytes) -> np.ndarray:
-    """Hashed trigrams of a UTF-8 text, A-Z in lower case, a space before and after."""
-    signs = np.frombuffer(b" " + text.lower() + b" ", np.uint8).astype(np.uint32)
+    """Hashed trigrams of the letters of a UTF-8 text, A-Z in lower case, other ASCII signs as spaces."""
+    letters = NUMBERS.sub(b"", text).translate(LETTERS).lower()
+    signs = np.frombuffer(b" " + letters + b" ", np.uint8).astype(np.uint32)
     joined = (signs[:-2] << np.uint32(16)) | (signs[1:-1] << np.uint32(8)) | signs[2:]
     return (joined * np.uint32(2654435761)) >> np.uint32(16)
 
@@ -43,7 +48,7 @@ def fit_models(texts: list[bytes], labels: list[str]) -> tuple[list[str], np.nda
     """Languages in order, and the log probability of each trigram; the last column is the undetermined one."""
     names, sizes = np.unique(labels, return_counts=True)
     names = [str(n) for n, size in zip(names, sizes) if size >= LEAST_SHARE * len(labels) and n != UNDETERMINED]
-    counts = np.full((TRIGRAMS, len(names) + 1), 0.01)
+    counts = np.full((TRIGRAMS, len(names) + 1), 0.05)
     for text, label in zip(texts, labels):
         if label in names:
             counts[:, names.index(label)] += np.bincount(trigram_places(text), minlength=TRIGRAMS)
