@@ -63,7 +63,8 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows that repeat an id, the smallest text is the one that others see next.
     """
     first = F.lit(-(1 << 63)).cast("long")
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), first).alias("key"), F.col(id_col).alias("id"),
+    # Both joins below read exactly these columns, so the texts are shuffled once.
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), first).alias("key"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sizes = texts.groupBy("key").agg(F.max(F.floor(F.length("text") / 3)).alias("third"))
     order = checkpointed(row_numbers(sizes, [F.col("key").desc()], name="place", start=0))
@@ -79,7 +80,7 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     joined = texts.join(given, "key").withColumn("n_chars", n.cast("long")).withColumn(
         "edited", F.concat(F.left("text", n - third), F.left("next.start", third)))
     out = with_fingerprint(with_fingerprint(joined, "text", "fingerprint"), "edited", "edited_fingerprint")
-    return out.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+    return out.select(F.nullif("key", first).alias("id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                       "edited_fingerprint",
                       likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                       likeness(F.col("fingerprint"), F.col("next.next_fingerprint")).alias("near_next"))
