@@ -73,12 +73,13 @@ def _long_values(spec: dict[str, tuple[DataFrame, Sequence[str]]], cast: str) ->
 
 def numeric_summary(spec: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of each listed column."""
-    long = _long_values(spec, "double").where(F.col("value").isNotNull())
+    long = _long_values(spec, "double")
     basic = long.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+        F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    q = quantile_columns(long, "value", QUARTILES, group=["table_name", "column_name"])
-    return basic.join(q, ["table_name", "column_name"]).select(
+    q = quantile_columns(long.where("value IS NOT NULL"), "value", QUARTILES,
+                         group=["table_name", "column_name"])
+    return basic.join(q, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
@@ -113,13 +114,13 @@ def _bounded_quantiles(long: DataFrame, value: str, named: dict[str, float], gro
 def approx_numeric_summary(spec: dict[str, tuple[DataFrame, Sequence[str]]],
                            accuracy: int = 10000) -> DataFrame:
     """As ``numeric_summary`` with quartiles within 0.001 x count ranks of the exact ones."""
-    long = _long_values(spec, "double").where(F.col("value").isNotNull())
+    long = _long_values(spec, "double")
     keys = ["table_name", "column_name"]
     basic = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
+        F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    q = _bounded_quantiles(long, "value", QUARTILES, keys, accuracy)
-    return basic.join(q, keys).select(*keys, "count", "mean", "std", "min", "q1", "median", "q3", "max")
+    q = _bounded_quantiles(long.where("value IS NOT NULL"), "value", QUARTILES, keys, accuracy)
+    return basic.join(q, keys, "left").select(*keys, "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def top_values(spec: dict[str, tuple[DataFrame, Sequence[str]]], k: int = 5) -> DataFrame:
@@ -159,10 +160,13 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
             relation: str) -> DataFrame:
     """Child rows and child rows without a parent (a NULL key is an orphan)."""
     parents = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    missing = child.join(parents, child[child_key] == parents["_pk"], "left_anti")
-    total = child.agg(F.count(F.lit(1)).alias("child_rows"))
-    orphan = missing.agg(F.count(F.lit(1)).alias("orphan_rows"))
-    return total.crossJoin(orphan).select(F.lit(relation).alias("relation"), "child_rows", "orphan_rows")
+    # Counting per key first leaves one row of a hot key to join.
+    per_key = child.groupBy(F.col(child_key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_key.join(parents, F.col("_ck") == F.col("_pk"), "left")
+    missing = F.sum(F.when(F.col("_pk").isNull(), F.col("_n")))
+    return joined.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+                      F.coalesce(missing, F.lit(0)).alias("orphan_rows")) \
+        .select(F.lit(relation).alias("relation"), "child_rows", "orphan_rows")
 
 
 def delivery_stats(orders: DataFrame, late_days: int = 180) -> DataFrame:
@@ -272,7 +276,8 @@ def histogram(per_key: DataFrame, col: str = "n_events", bins: int = 50) -> Data
     span = per_key.agg(F.min(col).cast("double").alias("lo"), F.max(col).cast("double").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col(col) - F.col("lo")) / w).cast("int") + 1, F.lit(bins)))
+        F.least(F.floor((F.col(col) - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int") + 1,
+                F.lit(bins)))
     # span is one row.
     counts = (per_key.crossJoin(F.broadcast(span)).groupBy(b.alias("bin"))
               .agg(F.count(F.lit(1)).alias("n")))

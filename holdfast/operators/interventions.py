@@ -66,10 +66,13 @@ def select_targets(decided: DataFrame, top_risk: int = 500, upsell: int = 300) -
     return risky.unionByName(ups).dropDuplicates(["customer_id", "recommended_action"])
 
 
-def run_id_for(now: Column, model_version: str) -> Column:
-    """``run_`` plus 10 hex digits derived from the run time and model version."""
-    return F.concat(F.lit("run_"), F.substring(F.md5(F.concat_ws(
-        "|", now.cast("string"), F.lit(model_version))), 1, 10))
+def run_id_for(now: Column, model_version: Column) -> Column:
+    """``run_`` plus 10 hex digits of the MD5 of run time (epoch microseconds) and model version.
+
+    The same run gets the same id in every session time zone, so a retry replaces it.
+    """
+    text = F.concat(F.unix_micros(now).cast("string"), F.lit(":"), F.coalesce(model_version, F.lit("")))
+    return F.concat(F.lit("run_"), F.substring(F.md5(text), 1, 10))
 
 
 def intervention_log(targets: DataFrame, run_id: Column, model_version: str, now: Column,

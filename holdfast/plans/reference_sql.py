@@ -787,3 +787,9 @@ SELECT customer_id, feature_date, recency_days, f_30, m_30, views_30, events_30,
        CAST(CASE WHEN next_order IS NULL OR next_order > feature_date + 90 THEN 1 ELSE 0 END AS INTEGER)
          AS churn_forward
 FROM snaps, obs WHERE feature_date + 90 <= obs.obs_end"""
+
+GENERATE_INTERVENTIONS_RUN_ID_SQL = """
+SELECT DISTINCT action_ts, model_version,
+       'run_' || substr(md5(epoch_us(action_ts)::VARCHAR || ':' || coalesce(model_version, '')), 1, 10) AS run_id
+FROM retention_log
+"""

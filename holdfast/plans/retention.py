@@ -18,6 +18,12 @@ DEFAULT_MODEL_VERSION = "logistic_v1"
 LATEST_SCORE_VIEW = "customer_latest_churn_score"
 
 
+def generate_interventions_run_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run id that a run at each logged time and model version gets when the caller names none."""
+    log = ShopData(spark, data_dir).raw("retention_log").select("action_ts", "model_version").distinct()
+    return log.withColumn("run_id", iv.run_id_for(F.col("action_ts"), F.col("model_version")))
+
+
 # ---------------------------------------------------------------- products
 
 def copurchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,7 @@ def generate_interventions(spark: SparkSession, data_dir: str, now: dt.datetime
     data = ShopData(spark, data_dir)
     now = now or default_run_time(data)
     now_col = F.lit(now).cast("timestamp")
-    run_id = spark.range(1).select(iv.run_id_for(now_col, model_version)).first()[0]
+    run_id = spark.range(1).select(iv.run_id_for(now_col, F.lit(model_version))).first()[0]
     path = _action_log_path(data)
     start = sinks.next_id(spark, path, "intervention_id")
     targets = iv.select_targets(_decisions(data), top_risk, upsell)

@@ -47,11 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
     (``local[...]`` master) that names none gets a fresh folder of its own,
     set as the session's checkpoint folder, so single-machine runs work.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a shared folder for stored tables")
+        value = spark.sparkContext.getCheckpointDir()
+    if not value:
         value = tempfile.mkdtemp(prefix="holdfast-")
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
@@ -61,7 +63,9 @@ def store_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored tables derived from the raw tables in ``data_dir``.
 
     Each input folder gets its own store, so outputs built from different
-    inputs never mix.
+    inputs never mix. A path with a scheme is taken as it stands, so it leads
+    to the same store from any working folder.
     """
-    tag = hashlib.md5(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    path = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.md5(path.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/holdfast-store/{tag}"

@@ -37,12 +37,10 @@ def raw_event_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 def ingest_clean_events(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         available_now: bool = True) -> None:
     """Clean arriving clickstream rows and append them to the clean event table at ``sink``."""
-    query = (clean_events(raw_event_stream(spark, source))
-             .writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=available_now)
-             .start(sink))
-    query.awaitTermination()
+    writer = (clean_events(raw_event_stream(spark, source))
+              .writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    (writer.trigger(availableNow=True) if available_now else writer).start(sink).awaitTermination()
 
 
 def daily_count_updates(events: DataFrame, lateness: str = "4 days") -> DataFrame:
@@ -65,13 +63,11 @@ def stream_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(sink))
 
-    query = (daily_count_updates(clean_events(raw_event_stream(spark, source)), lateness)
-             .writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(write_batch)
-             .trigger(availableNow=available_now)
-             .start())
-    query.awaitTermination()
+    writer = (daily_count_updates(clean_events(raw_event_stream(spark, source)), lateness)
+              .writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(write_batch))
+    (writer.trigger(availableNow=True) if available_now else writer).start().awaitTermination()
 
 
 def current_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
