@@ -298,10 +298,10 @@ def heavy_keys(per_key: DataFrame, key: str = "user_id", col: str = "n_events",
 def approx_key_quantiles(per_key: DataFrame, col: str = "n_events",
                          probs: Sequence[float] = (0.5, 0.9, 0.99, 0.999),
                          accuracy: int = 10000) -> DataFrame:
-    """Quantiles of per-key counts within 0.001 x n ranks, and the exact number of keys."""
+    """Sketched quantiles of per-key counts, each the count of some key, and the exact number of keys."""
     named = {f"q{i}": float(p) for i, p in enumerate(probs)}
     one = per_key.select(F.lit(1).alias("_all"), F.col(col).cast("double").alias("_v"))
-    q = _bounded_quantiles(one, "_v", named, ["_all"], accuracy)
+    q = _bounded_quantiles(one, "_v", named, ["_all"], accuracy, exact_below=0)
     n = per_key.agg(F.count(F.lit(1)).alias("n_users"))
     pairs = F.array(*[F.struct(F.lit(p).alias("p"), F.col(k).alias("value")) for k, p in named.items()])
     return q.crossJoin(n).select(F.explode(pairs).alias("z"), "n_users").select("z.p", "z.value", "n_users")
