@@ -55,8 +55,3 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     best = F.min(F.struct(nulls_last_key(rest).alias("k"), F.struct(*rest).alias("row")))
     return (df.groupBy(*keys).agg(best.alias("_best"))
             .select(*keys, *[F.col(f"_best.row.{c}").alias(c) for c in rest]))
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den`` as a double, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(num.cast("double"), den.cast("double"))

@@ -7,14 +7,16 @@ one aggregation per table, and column-wise results are unpivoted with
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.functions.columns import floor_days_between, utc_date
 from holdfast.functions.quantiles import quantile_columns
+from holdfast.session import shared_dir
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -83,43 +85,47 @@ def numeric_summary(spec: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFra
         "table_name", "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
-# Below this many values a sketch cannot meet a 0.001 x n rank bound: the bound is
-# under one position, so those (small, cheap) groups get exact quantiles instead.
-EXACT_BELOW = 2000
+# Size of a quantile sketch: keeps the rank error under 0.001 x n.
+SKETCH_K = 16384
 
 
-def _bounded_quantiles(long: DataFrame, value: str, named: dict[str, float], group: Sequence[str],
-                       accuracy: int, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Quantiles within 0.001 x n ranks: sketches for large groups, exact for small ones.
+def _sketch_quantiles(df: DataFrame, value: str, named: dict[str, float], group: Sequence[str],
+                      interpolate: bool) -> DataFrame:
+    """Quantiles from one sketch per group, at positions p x (n - 1) of the sorted values.
 
-    The sketch (rank error at most n / ``accuracy``) runs over every group
-    in one aggregation; exact quantiles run only over groups with fewer
-    than ``exact_below`` values, a bounded amount of data.
+    The values around a position are read from the sketch and interpolated,
+    or, without ``interpolate``, the value at the nearest position is taken.
+    Spark reads a sketch at constant ranks only, so the sketches (one row per
+    group, and groups are columns) are checkpointed and their sizes looked up first.
     """
-    group = list(group)
-    if not group:
-        raise ValueError("group columns are required")
-    probs = list(named.values())
-    sketch = long.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"),
-                                      F.percentile_approx(value, probs, accuracy).alias("_q"))
-    # One row per group whose size is under the limit: a bounded broadcast.
-    small = sketch.where(F.col("_n") < exact_below).select(*group)
-    exact = quantile_columns(long.join(F.broadcast(small), group), value, named, group=group)
-    exact = exact.select(*group, *[F.col(k).alias(f"_e_{k}") for k in named])
-    out = sketch.join(exact, group, "left")
-    return out.select(*group, *[F.coalesce(F.col(f"_e_{k}"), F.col("_q")[i].cast("double")).alias(k)
-                                for i, k in enumerate(named)])
-
-
-def approx_numeric_summary(spec: dict[str, tuple[DataFrame, Sequence[str]]],
-                           accuracy: int = 10000) -> DataFrame:
+    shared_dir(df.sparkSession)
+    sketches = df.groupBy(*group).agg(F.count(value).alias("_n"),
+                                      F.kll_sketch_agg_double(value, SKETCH_K).alias("_sketch")).checkpoint()
+    sizes = [r["_n"] for r in sketches.where("_n > 0").select("_n").distinct().collect()]
+
+    def quantile(p: float, n: int) -> Column:
+        def at(position: int) -> Column:
+            return F.kll_sketch_get_quantile_double("_sketch", F.lit((position + 0.5) / n))
+
+        position = p * (n - 1)
+        if not interpolate:
+            return at(round(position))
+        low = math.floor(position)
+        return at(low) + (position - low) * (at(math.ceil(position)) - at(low))
+
+    return sketches.select(*group, *[
+        F.coalesce(F.lit(None).cast("double"), *[F.when(F.col("_n") == n, quantile(p, n)) for n in sizes]).alias(name)
+        for name, p in named.items()])
+
+
+def approx_numeric_summary(spec: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """As ``numeric_summary`` with quartiles within 0.001 x count ranks of the exact ones."""
     long = _long_values(spec, "double")
     keys = ["table_name", "column_name"]
     basic = long.groupBy(*keys).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    q = _bounded_quantiles(long.where("value IS NOT NULL"), "value", QUARTILES, keys, accuracy)
+    q = _sketch_quantiles(long.where("value IS NOT NULL"), "value", QUARTILES, keys, interpolate=True)
     return basic.join(q, keys, "left").select(*keys, "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
@@ -296,12 +302,11 @@ def heavy_keys(per_key: DataFrame, key: str = "user_id", col: str = "n_events",
 
 
 def approx_key_quantiles(per_key: DataFrame, col: str = "n_events",
-                         probs: Sequence[float] = (0.5, 0.9, 0.99, 0.999),
-                         accuracy: int = 10000) -> DataFrame:
+                         probs: Sequence[float] = (0.5, 0.9, 0.99, 0.999)) -> DataFrame:
     """Sketched quantiles of per-key counts, each the count of some key, and the exact number of keys."""
     named = {f"q{i}": float(p) for i, p in enumerate(probs)}
-    one = per_key.select(F.lit(1).alias("_all"), F.col(col).cast("double").alias("_v"))
-    q = _bounded_quantiles(one, "_v", named, ["_all"], accuracy, exact_below=0)
+    counts = per_key.select(F.col(col).cast("double").alias("_v"))
+    q = _sketch_quantiles(counts, "_v", named, [], interpolate=False)
     n = per_key.agg(F.count(F.lit(1)).alias("n_users"))
     pairs = F.array(*[F.struct(F.lit(p).alias("p"), F.col(k).alias("value")) for k, p in named.items()])
     return q.crossJoin(n).select(F.explode(pairs).alias("z"), "n_users").select("z.p", "z.value", "n_users")

@@ -251,6 +251,33 @@ def feature_panel(orders: DataFrame, payments: DataFrame, events: DataFrame,
     return panel.select(*panel_columns(windows))
 
 
+def month_ends_between(start: Column, end: Column) -> Column:
+    """The last days of months that lie in [start, end], as an array."""
+    months = F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))
+    return F.filter(F.transform(months, F.last_day), lambda d: (d >= start) & (d <= end))
+
+
+def month_end_features(daily: DataFrame, snapshots: DataFrame, windows: Sequence[int] = (30, 90)) -> DataFrame:
+    """Panel features of ``snapshots`` (``customer_id``, ``snapshot_date``: month ends without gaps).
+
+    Each active day goes only to the month ends whose windows hold it, so the
+    work grows with the active days, not with their product with the history.
+    The last order day is carried forward from one snapshot to the next.
+    """
+    reach = F.date_add("feature_date", max(*windows, 31) - 1)
+    near = daily.withColumn("snapshot_date", F.explode(month_ends_between(F.col("feature_date"), reach)))
+    sums = [F.sum(F.when(F.col("feature_date") > F.date_sub("snapshot_date", n), F.col(measure))).alias(f"{stem}_{n}")
+            for n in windows for measure, stem in ROLLING_STEMS]
+    near = near.groupBy("customer_id", "snapshot_date").agg(
+        F.max(F.when(F.col("daily_orders") > 0, F.col("feature_date"))).alias("_order_day"), *sums)
+    last_order = F.last("_order_day", ignorenulls=True).over(_customer_window("snapshot_date"))
+    recency = F.coalesce(F.datediff("snapshot_date", last_order), F.lit(NO_ORDER_RECENCY)).cast("int")
+    return snapshots.join(near, ["customer_id", "snapshot_date"], "left").select(
+        *snapshots.columns, recency.alias("recency_days"),
+        *[F.coalesce(f"{stem}_{n}", F.lit(0)).cast(MONEY if measure == "daily_gmv" else "long").alias(f"{stem}_{n}")
+          for n in windows for measure, stem in ROLLING_STEMS])
+
+
 def panel_rows_at(daily: DataFrame, dates: DataFrame, date_col: str = "as_of_date",
                   windows: Sequence[int] = PANEL_WINDOWS, as_of: bool = False) -> DataFrame:
     """Panel feature values at given dates, computed from the sparse daily table.

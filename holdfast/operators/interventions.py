@@ -77,9 +77,8 @@ def run_id_for(now: Column, model_version: Column) -> Column:
 
 def intervention_log(targets: DataFrame, run_id: Column, model_version: str, now: Column,
                      start_id: int) -> DataFrame:
-    """Log rows for the selected targets: run id, time, version, ids; outcomes NULL."""
-    numbered = row_numbers(targets, [F.desc("churn_probability"), F.asc("customer_id"),
-                                     F.asc("recommended_action")],
+    """Log rows for the selected targets: run id, time, version, ids by customer and action; outcomes NULL."""
+    numbered = row_numbers(targets, [F.asc("customer_id"), F.asc("recommended_action")],
                            name="intervention_id", start=start_id)
     schema = RAW_SCHEMAS["retention_log"]
     cols = {

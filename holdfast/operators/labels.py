@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import utc_date
 from holdfast.functions.rules import NEVER, segment_label, segmented_churn, UNKNOWN
+from holdfast.operators.features import month_ends_between
 from holdfast.schemas import MONEY
 
 HORIZONS = (30, 60, 90)
@@ -63,6 +64,32 @@ def churn_labels_multi(daily: DataFrame, obs: DataFrame,
                       *[f"churn_{h}d" for h in horizons])
 
 
+def forward_churn_labels(daily: DataFrame, obs: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per customer and month end: whether no order follows within each horizon.
+
+    Snapshots are the month ends from the month of the earliest order on, as
+    long as the shortest horizon ends by ``obs_end``. A customer has one at
+    every month end from their first active day on, also after the last one.
+    ``churn_{h}d`` is 0 if an order follows within h days, else 1, and NULL if
+    the h days are not over at ``obs_end``.
+
+    Each order day meets only the month ends less than the longest horizon before it.
+    """
+    orders = daily.where("daily_orders > 0")
+    last_end = F.date_sub("obs_end", min(horizons))
+    bounds = obs.crossJoin(orders.agg(F.trunc(F.min("feature_date"), "month").alias("first_month")))
+    first = daily.groupBy("customer_id").agg(F.min("feature_date").alias("first_day")).crossJoin(F.broadcast(bounds))
+    start = F.greatest("first_day", "first_month")
+    grid = first.where((start <= last_end) & F.col("first_month").isNotNull()).select(
+        "customer_id", "obs_end", F.explode(month_ends_between(start, last_end)).alias("snapshot_date"))
+    before = month_ends_between(F.date_sub("feature_date", max(horizons)), F.date_sub("feature_date", 1))
+    following = (orders.withColumn("snapshot_date", F.explode(before)).groupBy("customer_id", "snapshot_date")
+                 .agg(F.min(F.datediff("feature_date", "snapshot_date")).alias("gap")))
+    labels = [F.when(F.date_add("snapshot_date", h) > F.col("obs_end"), None)
+              .when(F.col("gap") <= h, 0).otherwise(1).cast("int").alias(f"churn_{h}d") for h in horizons]
+    return grid.join(following, ["customer_id", "snapshot_date"], "left").select("customer_id", "snapshot_date", *labels)
+
+
 def churn_label_90d(daily: DataFrame, days: int = 90) -> DataFrame:
     """Older single-horizon label measured from the panel's last day.
 

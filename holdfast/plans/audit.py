@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import audit
-from holdfast.plans.cleaning import KEYED_FEEDS
+from holdfast.plans.cleaning import KEYED_FEEDS, raw_key_violations
 from holdfast.plans.common import ShopData
 from holdfast.schemas import CLEAN_TABLES
 
@@ -180,46 +182,55 @@ def events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile, check and distribution of the audit in one long table.
 
-    Columns: section, table_name, column_name, item, metric, value. Each
-    check contributes its numeric results as (item, metric, value) rows,
-    so the whole audit can be stored or diffed as one table.
+    Columns: section, table_name, column_name, item, metric, value, text. Each
+    result of a check is one row: numbers stand in ``value``, all else
+    (column types, times) in ``text``. Key violations and price outliers,
+    which have their own jobs, are counted per table and flag.
     """
+    violations = raw_key_violations(spark, data_dir).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.sum("n_rows").alias("n_rows"))
+    outliers = price_outliers_iqr(spark, data_dir)
+    flag = outliers.columns[-1]
+    # section: result, and which of its columns name the table, the column and the item
     checks = {
-        "table_shape": (table_shape, ["table_name", "column_name"], None),
-        "null_profile": (null_profile, ["table_name", "column_name"], None),
-        "numeric_summary": (numeric_summary, ["table_name", "column_name"], None),
-        "top_values": (top_values, ["table_name", "column_name"], "value"),
-        "key_uniqueness": (key_uniqueness, ["table_name"], None),
-        "duplicate_rows": (duplicate_rows, ["table_name"], None),
-        "orphan_rows": (orphan_rows, ["relation"], None),
-        "delivery_stats": (delivery_stats, [], None),
-        "range_violations": (range_violations, ["rule"], None),
-        "monthly_order_counts": (monthly_order_counts, [], "month_end"),
-        "value_distribution": (value_distribution, ["column_name"], "value"),
-        "yearly_event_counts": (yearly_event_counts, [], "year"),
-        "price_box_stats": (price_box_stats, ["measure"], None),
-        "events_per_user_summary": (events_per_user_summary, [], None),
-        "events_per_user_histogram": (events_per_user_histogram, [], "bin"),
-        "customer_event_id_overlap": (customer_event_id_overlap, [], None),
-        "invalid_timestamps": (invalid_timestamps, ["table_name", "column_name"], None),
+        "table_shape": (table_shape(spark, data_dir), "table_name", "column_name", None),
+        "null_profile": (null_profile(spark, data_dir), "table_name", "column_name", None),
+        "numeric_summary": (numeric_summary(spark, data_dir), "table_name", "column_name", None),
+        "top_values": (top_values(spark, data_dir), "table_name", "column_name", "value"),
+        "key_uniqueness": (key_uniqueness(spark, data_dir), "table_name", None, None),
+        "key_violations": (violations, "table_name", None, None),
+        "duplicate_rows": (duplicate_rows(spark, data_dir), "table_name", None, None),
+        "orphan_rows": (orphan_rows(spark, data_dir), "relation", None, None),
+        "delivery_stats": (delivery_stats(spark, data_dir), None, None, None),
+        "range_violations": (range_violations(spark, data_dir), None, "rule", None),
+        "price_outliers": (outliers.groupBy(flag).agg(F.count(F.lit(1)).alias("n")), None, None, flag),
+        "monthly_order_counts": (monthly_order_counts(spark, data_dir), None, None, "month_end"),
+        "value_distribution": (value_distribution(spark, data_dir), None, "column_name", "value"),
+        "yearly_event_counts": (yearly_event_counts(spark, data_dir), None, None, "year"),
+        "price_box_stats": (price_box_stats(spark, data_dir), None, "measure", None),
+        "events_per_user_summary": (events_per_user_summary(spark, data_dir), None, None, None),
+        "events_per_user_histogram": (events_per_user_histogram(spark, data_dir), None, None, "bin"),
+        "heavy_users": (heavy_users(spark, data_dir), None, None, "user_id"),
+        "customer_event_id_overlap": (customer_event_id_overlap(spark, data_dir), None, None, None),
+        "time_coverage": (time_coverage(spark, data_dir), "source", None, None),
+        "invalid_timestamps": (invalid_timestamps(spark, data_dir), "table_name", "column_name", None),
     }
-    parts = []
-    for section, (job, ids, item) in checks.items():
-        df = job(spark, data_dir)
-        numeric = [c for c, t in df.dtypes if c not in ids and c != item
-                   and (t in ("int", "bigint", "double") or t.startswith("decimal"))]
-        table = F.col("table_name") if "table_name" in ids else (
-            F.col("relation") if "relation" in ids else F.lit(None).cast("string"))
-        column = F.col("column_name") if "column_name" in ids else (
-            F.col("rule") if "rule" in ids else F.col("measure") if "measure" in ids else F.lit(None).cast("string"))
-        item_col = F.col(item).cast("string") if item else F.lit(None).cast("string")
-        metrics_arr = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
-                                for c in numeric])
-        parts.append(df.select(F.lit(section).alias("section"), table.alias("table_name"),
-                               column.alias("column_name"), item_col.alias("item"),
-                               F.explode(metrics_arr).alias("m"))
-                     .select("section", "table_name", "column_name", "item", "m.metric", "m.value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [_long_form(section, *check) for section, check in checks.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _long_form(section: str, df: DataFrame, table: str | None, column: str | None, item: str | None) -> DataFrame:
+    """One row per result column of ``df``."""
+    def name(c: str | None) -> Column:
+        return (F.col(c) if c else F.lit(None)).cast("string")
+
+    def metric(c: str, kind: str) -> Column:
+        number = kind in ("int", "bigint", "double") or kind.startswith("decimal")
+        value = F.col(c) if number else F.lit(None)
+        text = F.lit(None) if number else F.col(c)
+        return F.struct(F.lit(c).alias("metric"), value.cast("double").alias("value"), text.cast("string").alias("text"))
+
+    results = F.array(*[metric(c, kind) for c, kind in df.dtypes if c not in (table, column, item)])
+    return df.select(F.lit(section).alias("section"), name(table).alias("table_name"), name(column).alias("column_name"),
+                     name(item).alias("item"), F.explode(results).alias("m")).select(
+        "section", "table_name", "column_name", "item", "m.*")

@@ -25,7 +25,6 @@ class ShopData:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        self._stored: dict[str, bool] = {}
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, table)
@@ -36,18 +35,25 @@ class ShopData:
         return clean.CLEANERS[name](self.raw(raw_name))
 
     def clean(self, name: str) -> DataFrame:
-        """Clean table ``name``: the stored one if the load has run, else from the raw feed.
+        """Clean table ``name``: the stored one if the load has run to its end, else from the raw feed.
 
         Once ``raw_to_clean_load`` has stored the clean tables for this
         folder, jobs read them instead of repeating the key deduplication.
         """
-        stored = f"{self.store}/clean/{name}"
-        if name not in self._stored:
-            self._stored[name] = sinks.table_exists(self.spark, stored)
-        if self._stored[name]:
-            return self.spark.read.parquet(stored).select(*CLEAN_SCHEMAS[name].fieldNames())
+        if self.loaded:
+            stored = self.spark.read.parquet(f"{self.clean_dir}/{name}")
+            return stored.select(*CLEAN_SCHEMAS[name].fieldNames())
         return self.clean_from_raw(name)
 
+    @property
+    def clean_dir(self) -> str:
+        return f"{self.store}/clean"
+
+    @cached_property
+    def loaded(self) -> bool:
+        """Whether all clean tables of this folder are stored."""
+        return sinks.is_finished(self.spark, self.clean_dir)
+
     @property
     def store(self) -> str:
         return store_dir(self.spark, self.data_dir)

@@ -152,15 +152,17 @@ def daily_rollups_sql_path(spark: SparkSession, data_dir: str) -> DataFrame:
     behavior = features.behavior_daily(data.clean("events"))
     spend = features.order_spend_daily(features.order_values(data.clean("orders"),
                                                              data.clean("order_items")))
-    b_tag = clean.tag_ids(behavior, "user_id", CLICKSTREAM_ID_TAG)
-    s_tag = clean.tag_ids(spend, "customer_id", ORDER_ID_TAG)
-    steps = [(f"{store}/behavior_daily", behavior, ["user_id", "activity_date"]),
-             (f"{store}/order_spend_daily", spend, ["customer_id", "activity_date"]),
-             (f"{store}/behavior_daily_tagged", b_tag, ["global_customer_id", "activity_date"]),
-             (f"{store}/order_spend_daily_tagged", s_tag, ["global_customer_id", "activity_date"])]
-    # The four roll-ups are independent jobs; the scheduler runs them side by side.
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        for future in [pool.submit(sinks.insert_new, *step) for step in steps]:
+
+    def roll_up(name: str, rows: DataFrame, id_col: str, tag: str) -> None:
+        path = f"{store}/{name}"
+        sinks.insert_new(path, rows, [id_col, "activity_date"])
+        tagged = clean.tag_ids(spark.read.parquet(path), id_col, tag)
+        sinks.insert_new(f"{path}_tagged", tagged, ["global_customer_id", "activity_date"])
+
+    # The two roll-ups are independent jobs; the scheduler runs them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for future in [pool.submit(roll_up, "behavior_daily", behavior, "user_id", CLICKSTREAM_ID_TAG),
+                       pool.submit(roll_up, "order_spend_daily", spend, "customer_id", ORDER_ID_TAG)]:
             future.result()
     unified = features.unified_daily(spark.read.parquet(f"{store}/behavior_daily_tagged"),
                                      spark.read.parquet(f"{store}/order_spend_daily_tagged"))

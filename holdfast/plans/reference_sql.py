@@ -776,17 +776,99 @@ FROM b FULL OUTER JOIN s ON b.gid = s.gid AND b.d = s.d"""
 
 # Month-end panel rows, labelled 1 when no order follows within 90 days; only
 # snapshots whose 90 days end on or before the observation end.
-FORWARD_CHURN_SNAPSHOTS_SQL = f"""WITH {PANEL_CTES},
-snaps AS (
-  SELECT p.*, (SELECT min(q.feature_date) FROM panel0 q
-               WHERE q.customer_id = p.customer_id AND q.daily_orders > 0
-                 AND q.feature_date > p.feature_date) AS next_order
-  FROM panel p WHERE p.feature_date = last_day(p.feature_date))
-SELECT customer_id, feature_date, recency_days, f_30, m_30, views_30, events_30, f_90, m_90, views_90,
-       events_90,
-       CAST(CASE WHEN next_order IS NULL OR next_order > feature_date + 90 THEN 1 ELSE 0 END AS INTEGER)
-         AS churn_forward
-FROM snaps, obs WHERE feature_date + 90 <= obs.obs_end"""
+# Every customer at each month end from their first active day on, with the next order day.
+FORWARD_CTES = f"""{PANEL_CTES},
+month_ends AS (
+  SELECT last_day(CAST(m AS DATE)) AS snapshot_date
+  FROM (SELECT date_trunc('month', min(feature_date)) AS lo FROM daily WHERE daily_orders > 0), obs,
+       LATERAL generate_series(CAST(lo AS TIMESTAMP), CAST(obs_end AS TIMESTAMP), INTERVAL 1 MONTH) AS g(m)),
+ahead AS (
+  SELECT s.customer_id, snapshot_date, obs_end,
+         (SELECT min(d.feature_date) FROM daily d WHERE d.customer_id = s.customer_id AND d.daily_orders > 0
+            AND d.feature_date > snapshot_date) - snapshot_date AS gap
+  FROM span s JOIN month_ends ON s.lo <= snapshot_date, obs WHERE snapshot_date + 30 <= obs_end)"""
+
+
+def _ahead(days: int) -> str:
+    return (f"CAST(CASE WHEN snapshot_date + {days} > obs_end THEN NULL WHEN gap <= {days} THEN 0 ELSE 1 END AS INTEGER) "
+            f"AS churn_{days}d")
+
+
+CHURN_FORWARD_LABELS_SQL = f"""WITH {FORWARD_CTES}
+SELECT customer_id, snapshot_date, {_ahead(30)}, {_ahead(60)}, {_ahead(90)} FROM ahead"""
+
+FORWARD_CHURN_SNAPSHOTS_SQL = f"""WITH {FORWARD_CTES}
+SELECT a.customer_id, snapshot_date AS feature_date,
+       CAST(coalesce(snapshot_date - max(CASE WHEN daily_orders > 0 THEN feature_date END), 999) AS INTEGER) AS recency_days,
+       {", ".join(f"coalesce(sum({m}) FILTER (WHERE feature_date > snapshot_date - {n}), 0) AS {s}_{n}"
+                  for n in (30, 90) for s, m in (("f", "daily_orders"), ("m", "daily_gmv"), ("views", "daily_views"),
+                                                 ("events", "daily_events_total")))},
+       CAST(CASE WHEN gap <= 90 THEN 0 ELSE 1 END AS INTEGER) AS churn_forward
+FROM ahead a JOIN daily d ON d.customer_id = a.customer_id AND d.feature_date <= snapshot_date
+WHERE snapshot_date + 90 <= obs_end GROUP BY a.customer_id, snapshot_date, gap"""
+
+CHURN_CLASS_BALANCE_SQL = f"""WITH {CHURN_MODEL_DATASET_CTE},
+long AS (SELECT 'churn_30d' AS label_name, churn_30d AS class FROM dataset
+         UNION ALL SELECT 'churn_60d', churn_60d FROM dataset UNION ALL SELECT 'churn_90d', churn_90d FROM dataset),
+c AS (SELECT label_name, class, count(*) AS n, (SELECT count(*) FROM dataset) AS total FROM long GROUP BY 1, 2)
+SELECT label_name, class, n, n / total AS share, total / (2.0 * n) AS weight FROM c"""
+
+CHURN_SCORE_DRIFT_SQL = """
+WITH s AS (SELECT feature_date, CASE WHEN NOT isnan(churn_probability_90d) THEN churn_probability_90d END AS p
+           FROM (SELECT DISTINCT * FROM churn_scores)),
+d AS (SELECT feature_date, count(p) AS n_scores, count(*) - count(p) AS n_missing, avg(p) AS mean_score,
+             lag(feature_date) OVER (ORDER BY feature_date) AS before
+      FROM s GROUP BY 1),
+t AS (SELECT DISTINCT d.feature_date, d.before, p FROM d JOIN s ON s.feature_date IN (d.feature_date, d.before)
+      WHERE p IS NOT NULL),
+now_counts AS (SELECT feature_date, p, count(*) AS n FROM s WHERE p IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT t.feature_date, t.before, t.p, coalesce(a.n, 0) AS a, coalesce(b.n, 0) AS b
+      FROM t LEFT JOIN now_counts a ON a.feature_date = t.feature_date AND a.p = t.p
+      LEFT JOIN now_counts b ON b.feature_date = t.before AND b.p = t.p),
+r AS (SELECT feature_date, sum(a) OVER w / nullif(sum(a) OVER e, 0) - sum(b) OVER w / nullif(sum(b) OVER e, 0) AS gap
+      FROM c WINDOW w AS (PARTITION BY feature_date ORDER BY p), e AS (PARTITION BY feature_date))
+SELECT feature_date, n_scores, n_missing, mean_score, (SELECT max(abs(gap)) FROM r WHERE r.feature_date = d.feature_date) AS drift
+FROM d"""
+
+SALES_REPORT_SQL_SQL = f"""WITH {CLEAN_ORDERS_CTE}, {CLEAN_ITEMS_CTE}, {CLEAN_CUSTOMERS_CTE}
+SELECT CAST(date_trunc('month', {_utc_date('order_purchase_ts')}) AS DATE) AS month, customer_state,
+       count(*) AS n_orders, count(DISTINCT customer_unique_id) AS n_people,
+       CAST(coalesce(sum((SELECT sum(price + freight_value) FROM c_items i WHERE i.order_id = v.order_id)), 0)
+            AS DECIMAL(18,2)) AS sales
+FROM c_valid v LEFT JOIN c_customers c ON c.customer_id = v.customer_id GROUP BY 1, 2"""
+
+CUSTOMER_360_PROFILE_SQL = f"""WITH {LABEL_CTES}, {CLEAN_ITEMS_CTE}, {CLEAN_CUSTOMERS_CTE}, {CLEAN_PRODUCTS_CTE},
+{CLEAN_REVIEWS_CTE}, {LATEST_SCORE_CTE},
+o AS (SELECT customer_id, count(*) AS n, min({_utc_date('order_purchase_ts')}) AS lo, max({_utc_date('order_purchase_ts')}) AS hi
+      FROM c_valid GROUP BY 1),
+p AS (SELECT customer_id, sum(payment_value) AS paid FROM c_valid JOIN c_payments USING (order_id) GROUP BY 1),
+r AS (SELECT customer_id, avg(review_score) AS score FROM c_valid JOIN c_reviews USING (order_id) GROUP BY 1),
+t AS (SELECT customer_id, product_category_name AS category,
+             row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, product_category_name) AS rn
+      FROM c_valid JOIN c_items USING (order_id) JOIN c_products USING (product_id)
+      WHERE product_category_name IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT customer_id, recommended_action, action_ts,
+             row_number() OVER (PARTITION BY customer_id ORDER BY action_ts DESC, intervention_id DESC) AS rn
+      FROM retention_log)
+SELECT c.customer_id, customer_city, customer_state, coalesce(o.n, 0) AS n_orders, o.lo AS first_order_date,
+       o.hi AS last_order_date, CAST(coalesce(paid, 0) AS DECIMAL(18,2)) AS total_paid, r.score AS avg_review_score,
+       t.category AS top_category, coalesce(s.segment_label, 'Unknown') AS segment_label,
+       l.churn_probability_90d, a.recommended_action AS last_action, a.action_ts AS last_action_ts
+FROM c_customers c LEFT JOIN o USING (customer_id) LEFT JOIN p USING (customer_id) LEFT JOIN r USING (customer_id)
+LEFT JOIN (SELECT * FROM t WHERE rn = 1) t USING (customer_id) LEFT JOIN segments s USING (customer_id)
+LEFT JOIN latest l USING (customer_id) LEFT JOIN (SELECT * FROM a WHERE rn = 1) a USING (customer_id)"""
+
+CUSTOMER_EXPERIENCE_FEATURES_SQL = f"""WITH {PANEL_CTES}, {CLEAN_REVIEWS_CTE},
+stars AS (SELECT customer_id, {_utc_date('review_creation_date')} AS d, review_score AS v
+          FROM c_reviews JOIN c_orders USING (order_id) WHERE review_score IS NOT NULL),
+delays AS (SELECT customer_id, {_utc_date('order_delivered_customer_ts')} AS d,
+                  {_utc_date('order_delivered_customer_ts')} - {_utc_date('order_estimated_delivery_ts')} AS v FROM c_orders),
+spread_stars AS (SELECT customer_id, d + CAST(k AS INTEGER) AS d, avg(v) AS v FROM stars, range(0, 90) AS t(k) GROUP BY 1, 2),
+spread_delays AS (SELECT customer_id, d + CAST(k AS INTEGER) AS d, avg(v) AS v FROM delays, range(0, 90) AS t(k) GROUP BY 1, 2)
+SELECT p.customer_id, p.feature_date, 2 * events_30 - events_60 AS activity_velocity,
+       s.v AS avg_review_score_recent, y.v AS avg_delay_days_recent
+FROM panel p LEFT JOIN spread_stars s ON s.customer_id = p.customer_id AND s.d = p.feature_date
+LEFT JOIN spread_delays y ON y.customer_id = p.customer_id AND y.d = p.feature_date"""
 
 GENERATE_INTERVENTIONS_RUN_ID_SQL = """
 SELECT DISTINCT action_ts, model_version,

@@ -11,7 +11,8 @@ from holdfast.functions.columns import utc_date
 from holdfast.operators import interventions as iv
 from holdfast.operators import recommend
 from holdfast.plans.common import ShopData
-from holdfast.schemas import LOG_COLUMNS, LOG_REQUIRED
+from holdfast.schemas import LOG_COLUMNS, LOG_REQUIRED, OUTCOME_COLUMNS
+from holdfast.session import shared_dir
 from holdfast.sources import sinks
 
 DEFAULT_MODEL_VERSION = "logistic_v1"
@@ -57,16 +58,17 @@ def customer_action_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(ShopData(spark, data_dir))
 
 
-def _action_log_path(data: ShopData) -> str:
-    """The stored action log, seeded from the logged history on first use."""
-    path = f"{data.store}/action_log"
-    if not sinks.table_exists(data.spark, path):
-        sinks.write_table(data.raw("retention_log"), path, "append", partition_by=["run_id"])
-    return path
+def _store_log(data: ShopData, log: DataFrame) -> DataFrame:
+    """Make ``log`` the current version of the stored action log, if it keeps the log's rules."""
+    if not sinks.check_contract(log, "intervention_id", LOG_REQUIRED).isEmpty():
+        raise ValueError("action-log rows break the log's key or NOT NULL rules")
+    return sinks.replace(log.select(*LOG_COLUMNS), f"{data.store}/action_log")
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
+def _action_log(data: ShopData) -> DataFrame:
+    """The stored action log; on first use it starts as the logged history."""
+    log = sinks.current(data.spark, f"{data.store}/action_log")
+    return _store_log(data, data.raw("retention_log")) if log is None else log
 
 
 def default_run_time(data: ShopData) -> dt.datetime:
@@ -75,33 +77,68 @@ def default_run_time(data: ShopData) -> dt.datetime:
     return dt.datetime.combine(obs_end + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
 
 
+def _run_id(spark: SparkSession, now: dt.datetime, model_version: str) -> str:
+    return spark.range(1).select(iv.run_id_for(F.lit(now).cast("timestamp"), F.lit(model_version))).first()[0]
+
+
+def _new_actions(data: ShopData, log: DataFrame, run_id: str, now: dt.datetime, model_version: str,
+                 top_risk: int = 500, upsell: int = 300) -> DataFrame:
+    """This run's rows, with ids above all in ``log`` and in the outcome feed.
+
+    The rows (at most ``top_risk + upsell``) are checkpointed, so the decisions behind them are made once.
+    """
+    shared_dir(data.spark)
+    ids = log.select("intervention_id").unionAll(data.raw("action_outcomes").select("intervention_id"))
+    start = (ids.agg(F.max("intervention_id")).first()[0] or 0) + 1
+    targets = iv.select_targets(_decisions(data), top_risk, upsell)
+    return iv.intervention_log(targets, F.lit(run_id), model_version, F.lit(now).cast("timestamp"), start).checkpoint()
+
+
 def generate_interventions(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
                            model_version: str = DEFAULT_MODEL_VERSION,
                            top_risk: int = 500, upsell: int = 300) -> DataFrame:
-    """Select this run's targets and append them to the stored action log.
+    """Select this run's targets, append them to the stored action log and return them.
 
-    The log is partitioned by run id and written with dynamic partition
-    overwrite, so rerunning the same run replaces its rows (and the files a
-    reader of that run's earlier rows was using). New rows are checked
-    against the log's key and NOT NULL rules before the append. Returns this
-    run's rows.
+    Rerunning the same run replaces its rows. A run that already has outcomes
+    stays as it is, since a booked outcome never changes.
     """
     data = ShopData(spark, data_dir)
     now = now or default_run_time(data)
+    run_id = _run_id(spark, now, model_version)
+    log = _action_log(data)
+    this_run = F.col("run_id") == run_id
+    if log.where(this_run & F.col("outcome_ts").isNotNull()).isEmpty():
+        others = log.where(~this_run)
+        rows = _new_actions(data, others, run_id, now, model_version, top_risk, upsell)
+        log = _store_log(data, others.unionByName(rows))
+    return log.where(this_run)
+
+
+def retention_action_cycle(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
+                           model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
+    """One whole retention cycle on the stored action log; returns the log with each row's final action.
+
+    Reported outcomes are booked first, then this run's actions are added,
+    unless the log holds the run already. Over the whole log, coupons are
+    capped at the budget of the day of ``now``, sends are planned, and the
+    effectiveness report is written. Repeating the cycle changes nothing; a
+    later outcome feed closes this run's actions too.
+    """
+    data = ShopData(spark, data_dir)
+    now = now or default_run_time(data)
+    run_id = _run_id(spark, now, model_version)
+    log = iv.record_outcomes(_action_log(data), data.raw("action_outcomes"))
+    if log.where(F.col("run_id") == run_id).isEmpty():
+        log = log.unionByName(_new_actions(data, log, run_id, now, model_version))
+    log = _store_log(data, log)
     now_col = F.lit(now).cast("timestamp")
-    run_id = spark.range(1).select(iv.run_id_for(now_col, F.lit(model_version))).first()[0]
-    path = _action_log_path(data)
-    start = sinks.next_id(spark, path, "intervention_id")
-    targets = iv.select_targets(_decisions(data), top_risk, upsell)
-    rows = iv.intervention_log(targets, F.lit(run_id), model_version, now_col, start).cache()
-    try:
-        bad = sinks.check_contract(rows, "intervention_id", LOG_REQUIRED).limit(1).count()
-        if bad:
-            raise ValueError("new action-log rows break the log's key or NOT NULL rules")
-        sinks.write_table(rows, path, "overwrite", partition_by=["run_id"])
-    finally:
-        rows.unpersist()
-    return _read_log(spark, path).where(F.col("run_id") == run_id)
+    sinks.replace(iv.execution_plan(log, data.raw("message_templates"), now_col), f"{data.store}/intervention_plan")
+    sinks.replace(iv.effectiveness(log), f"{data.store}/intervention_effectiveness")
+    budget = iv.coupon_budget(data.raw("coupon_budget"), utc_date(now_col))
+    final = sinks.replace(iv.allocate_budget(log, budget), f"{data.store}/coupon_allocation")
+    return log.join(final.select("intervention_id", "final_action"), "intervention_id").select(
+        "intervention_id", "run_id", "action_ts", "customer_id", "segment_label", "churn_probability",
+        "recommended_action", "final_action", *OUTCOME_COLUMNS)
 
 
 def _log_time(log: DataFrame) -> dt.datetime:
@@ -141,18 +178,15 @@ def pending_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_intervention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The action log with reported outcomes filled into pending rows.
+    """Fill reported outcomes into the stored action log; returns the rows of the logged history.
 
     The updated log is written to a new version folder and then made
-    current, so readers of the old version are never disturbed.
+    current, so readers of the old version are never disturbed. Actions that
+    ``generate_interventions`` added are updated too, but not returned.
     """
     data = ShopData(spark, data_dir)
-    path = f"{data.store}/action_log_outcomes"
-    log = sinks.current(spark, path)
-    if log is None:
-        log = data.raw("retention_log")
-    updated = iv.record_outcomes(log, data.raw("action_outcomes"))
-    return sinks.replace(updated, path)
+    log = _store_log(data, iv.record_outcomes(_action_log(data), data.raw("action_outcomes")))
+    return log.join(data.raw("retention_log").select("intervention_id"), "intervention_id", "left_semi")
 
 
 def intervention_response_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

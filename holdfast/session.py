@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. Times are stored as UTC instants and all day
 # boundaries are computed in UTC, whatever the session zone; AQE re-plans
 # joins and coalesces shuffle partitions at run time and splits skewed join
-# partitions.
+# partitions. Streaming state lies on disk, since it may grow with the result.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -46,15 +46,26 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
-    """Materialise ``df`` at ``path`` unless a readable table is already there.
+    """Materialise ``df`` at ``path`` unless a finished table is already there; return the stored table.
 
-    Returns the stored table. A folder left by a failed write holds no
-    committed files and is not readable, so the rows are added to it.
+    A table counts once its version pointer is written, which happens after
+    the last row. What a failed write left behind is never read.
     """
-    spark = df.sparkSession
-    if not table_exists(spark, path):
-        write_table(df, path, "append")
-    return spark.read.parquet(path)
+    stored = current(df.sparkSession, path)
+    return replace(df, path) if stored is None else stored
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Record that the load of the folder ``path`` has run to its end."""
+    spark.range(1).coalesce(1).write.mode("append").json(f"{path}/_finished")
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """True when a load of the folder ``path`` has run to its end."""
+    try:
+        return bool(spark.read.schema("id long").json(f"{path}/_finished").take(1))
+    except AnalysisException:
+        return False
 
 
 def replace(df: DataFrame, path: str) -> DataFrame:
@@ -90,21 +101,17 @@ def insert_new(target_path: str, batch: DataFrame, keys: Sequence[str]) -> int:
 
     Existing rows win, and within the batch one row per key survives (the
     one that sorts first on its other columns), so a rerun adds nothing.
-    Returns the number of rows appended.
+    Returns the number of rows appended, from the row counts in the files' footers.
     """
     spark = batch.sparkSession
     fresh = one_row_per_key(batch, keys)
+    before = 0
     if table_exists(spark, target_path):
+        before = spark.read.parquet(target_path).count()
         existing = spark.read.parquet(target_path).select(*keys)
         fresh = fresh.join(existing, [fresh[k].eqNullSafe(existing[k]) for k in keys], "left_anti")
-    fresh = fresh.select(*batch.columns).cache()
-    try:
-        n = fresh.count()
-        if n or not table_exists(spark, target_path):
-            fresh.write.mode("append").parquet(target_path)
-        return n
-    finally:
-        fresh.unpersist()
+    fresh.select(*batch.columns).write.mode("append").parquet(target_path)
+    return spark.read.parquet(target_path).count() - before
 
 
 def update_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str],
@@ -266,19 +273,22 @@ def compact_cold(spark: SparkSession, path: str, as_of, cluster_by: str, date_co
 
     Cold months are written, sorted by ``cluster_by`` and ``date_col`` with
     zstd, to a new folder; a new manifest version then points those months
-    there while newer months keep their files. Nothing that a reader may be
-    using is overwritten. Returns the new manifest.
+    there while newer months keep their files. Months compacted before stay
+    where they are. Nothing that a reader may be using is overwritten. Returns
+    the current manifest.
     """
     entries = month_manifest(spark, path)
     cutoff = F.date_sub(F.lit(as_of).cast("date"), days)
     month_end = F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01"))))
-    cold = [r["month"] for r in entries.where(month_end < cutoff).select("month").collect()]
+    compacted = F.col("location").startswith(f"{path}/_compacted/")
+    cold = [r["month"] for r in entries.where((month_end < cutoff) & ~compacted).select("month").collect()]
+    if not cold:
+        return entries
     location = new_version(f"{path}/_compacted")
     version = location.rsplit("v=", 1)[1]
-    if cold:
-        data = read_months(spark, path, cold)
-        (data.hint("rebalance", "month").sortWithinPartitions("month", cluster_by, date_col)
-         .write.option("compression", "zstd").partitionBy("month").parquet(location))
+    data = read_months(spark, path, cold)
+    (data.hint("rebalance", "month").sortWithinPartitions("month", cluster_by, date_col)
+     .write.option("compression", "zstd").partitionBy("month").parquet(location))
     cold_set = set(cold)
     moved = entries.select("month", F.when(F.col("month").isin(list(cold_set)), F.lit(location))
                            .otherwise(F.col("location")).alias("location"))

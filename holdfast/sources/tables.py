@@ -30,11 +30,6 @@ def read_raw(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet
     return df.limit(limit) if limit is not None else df
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table the library stored as Parquet."""
-    return spark.read.parquet(path)
-
-
 def run_sql(spark: SparkSession, sql: str, **args) -> DataFrame:
     """Run parameterised SQL over registered views (``:name`` markers)."""
     return spark.sql(sql, args=args or None)

@@ -6,14 +6,14 @@ Two streaming jobs:
   clean event table. The file source and the Parquet sink both keep their
   progress in the checkpoint, so a restart resumes exactly where the last
   committed batch ended: nothing is lost or written twice.
-- ``stream_daily_counts`` keeps per-visitor daily counts in the streaming
-  state store (tumbling one-day windows in UTC, watermark of four days) and
-  emits updated day totals each batch. The sink writes each batch's updates
-  into its own ``batch_id`` partition with dynamic overwrite, so a batch
-  replayed after a failure replaces its own output; the current table takes,
-  per (visitor, day), the row of the latest batch. Days older than the
-  watermark leave the state store, so state stays bounded by the number of
-  visitors active in the last few days.
+- ``stream_daily_counts`` keeps the counts of each visitor and UTC day in the
+  streaming state store and emits updated totals with each batch. The sink
+  writes each batch's updates into its own ``batch_id`` partition with dynamic
+  overwrite, so a batch replayed after a failure replaces its own output; the
+  current table takes, per (visitor, day), the row of the latest batch. There
+  is no watermark: a row counts however late it arrives, and the state grows
+  with the result. ``build_session`` therefore keeps state in RocksDB, on
+  disk, instead of in memory.
 """
 
 from __future__ import annotations
@@ -43,27 +43,24 @@ def ingest_clean_events(spark: SparkSession, source: str, sink: str, checkpoint:
     (writer.trigger(availableNow=True) if available_now else writer).start(sink).awaitTermination()
 
 
-def daily_count_updates(events: DataFrame, lateness: str = "4 days") -> DataFrame:
-    """Streaming per-visitor daily counts, watermarked by ``lateness``."""
+def daily_count_updates(events: DataFrame) -> DataFrame:
+    """Streaming counts per visitor and UTC day."""
     names = PANEL_EVENT_NAMES
     return (events.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
-            .withWatermark("event_time", lateness)
-            .groupBy(F.col("user_id").alias("customer_id"), F.window("event_time", "1 day").alias("w"))
+            .groupBy(F.col("user_id").alias("customer_id"), utc_date("event_time").alias("feature_date"))
             .agg(*[F.count_if(F.col("event_type").isin(*v)).alias(k) for k, v in names.items()],
-                 F.count(F.lit(1)).alias("daily_events_total"))
-            .select("customer_id", utc_date(F.col("w.start")).alias("feature_date"),
-                    *names.keys(), "daily_events_total"))
+                 F.count(F.lit(1)).alias("daily_events_total")))
 
 
 def stream_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        lateness: str = "4 days", available_now: bool = True) -> None:
+                        available_now: bool = True) -> None:
     """Maintain per-visitor daily counts at ``sink`` from the stream at ``source``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(sink))
 
-    writer = (daily_count_updates(clean_events(raw_event_stream(spark, source)), lateness)
+    writer = (daily_count_updates(clean_events(raw_event_stream(spark, source)))
               .writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
