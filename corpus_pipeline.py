@@ -53,9 +53,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring each source to its share of words: a document appears as often as the mix takes it.
 
-    Where a source's budget ends within a document, its last copy holds the words up to there.
+    Where a source's budget ends within a document, its last copy holds the words up to there. Documents without
+    words are not in the mix. Rows equal in id and source are taken alike.
     """
-    shares = (mix_sources(docs).groupBy(F.col("id").alias("_id"), F.col("source").alias("_source"))
+    shares = (mix_sources(docs).where("size > 0").groupBy(F.col("id").alias("_id"), F.col("source").alias("_source"))
               .agg((F.sum("taken") / F.sum("size")).alias("_share")).where("_share > 0"))
     whole = F.floor("_share")
     part = F.when(F.col("_share") > whole, F.round((F.col("_share") - whole) * word_count(F.col("text")))).otherwise(0)
