@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import one_row_per_key
@@ -102,19 +102,25 @@ def tag_ids(df: DataFrame, id_col: str, prefix: str,
     return df.select(F.concat(F.lit(prefix), F.col(id_col)).alias(out_col), *rest)
 
 
+def utc_timestamp(text: Column) -> Column:
+    """Text as an instant: in its own offset if it names one, else in UTC; NULL if it is no date or time."""
+    text = F.trim(text)
+    zoned = text.rlike(r"[0-9](Z|[+-]\d{2}:\d{2})$")
+    whole = (F.when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.concat(text, F.lit(" 00:00:00Z")))
+             .when(zoned, text).otherwise(F.concat(text, F.lit("Z"))))
+    return F.when(text.rlike(r"^\d{4}-"), whole.try_cast("timestamp"))
+
+
 def coerce_timestamps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Parse text columns to UTC timestamps; malformed values become NULL.
+    """Parse text columns to instants, whatever the session's zone; malformed values become NULL."""
+    return df.withColumns({c: utc_timestamp(F.col(c)) for c in cols})
 
-    Columns that are already timestamps are left as they are.
-    """
-    types = dict(df.dtypes)
-    out = df
-    for c in cols:
-        if types[c] == "string":
-            out = out.withColumn(c, F.try_to_timestamp(F.col(c)))
-        elif types[c] == "timestamp_ntz":
-            out = out.withColumn(c, F.col(c).cast("timestamp"))
-    return out
+
+def unreadable_times(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """``key, column, text`` of every value in the text columns ``cols`` that is no time."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in cols]))
+    return (df.select(key, values.alias("v")).select(key, "v.column", "v.text")
+            .where(F.col("text").isNotNull() & utc_timestamp(F.col("text")).isNull()))
 
 
 def distinct_keys(df: DataFrame, col: str) -> DataFrame:

@@ -9,10 +9,14 @@ from holdfast.functions.columns import utc_date
 from holdfast.functions.rules import UNKNOWN
 from holdfast.operators import clean
 from holdfast.operators import interventions as iv
+from holdfast.operators import lifetime, models
 from holdfast.plans.common import ShopData
 from holdfast.schemas import CLEAN_TABLES, MONEY
+from holdfast.sources import sinks
 from holdfast.sources.tables import run_sql
 
+CLUSTERED_BY = ("recency_days", "f_30", "m_30", "views_30", "events_30")
+
 MONTHLY_STATE_SALES = """
 WITH valid AS (
   SELECT order_id, customer_id, CAST(date_trunc('MONTH', order_purchase_ts) AS DATE) AS month
@@ -108,3 +112,22 @@ def customer_experience_features(spark: SparkSession, data_dir: str, days: int =
                     mean("stars", "n_stars").alias("avg_review_score_recent"),
                     mean("delay", "n_delay").alias("avg_delay_days_recent"))
             .where("activity_velocity IS NOT NULL"))
+
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five behavioural groups of customers; stores the size and the mean behaviour of each."""
+    data = ShopData(spark, data_dir)
+    grouped = models.cluster(data.segments().select("customer_id", *CLUSTERED_BY), CLUSTERED_BY, k=5)
+    stored = sinks.replace(grouped, f"{data.store}/customer_clusters")
+    sinks.replace(stored.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_customers"),
+                                                *[F.avg(c).cast("double").alias(f"mean_{c}") for c in CLUSTERED_BY]),
+                  f"{data.store}/cluster_profiles")
+    return stored.select("customer_id", "cluster")
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected spend of each customer over the next 90 days, and the same projection 90 days ago with its outcome."""
+    data = ShopData(spark, data_dir)
+    found = lifetime.expected_spend(data.daily, data.obs)
+    return found.select("customer_id", "feature_date", F.col("expected").alias("clv_pred"), F.col("low").alias("clv_ci_low"),
+                        F.col("high").alias("clv_ci_high"), F.col("actual").alias("actual_90d"))

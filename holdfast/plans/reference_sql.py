@@ -756,6 +756,17 @@ SELECT user_id AS customer_id, {_utc_date('event_time')} AS feature_date,
        count(*) AS daily_events_total
 FROM c_events WHERE event_time IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2"""
 
+STREAM_RETURNING_RISK_ALERTS_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+dated AS (SELECT customer_id, feature_date, min(churn_probability_90d) AS p FROM churn_scores
+          WHERE customer_id IS NOT NULL AND feature_date IS NOT NULL GROUP BY 1, 2),
+seen AS (SELECT row_number() OVER () AS n, user_id, event_time, {_utc_date('event_time')} AS day FROM c_events
+         WHERE event_time IS NOT NULL AND user_id IS NOT NULL),
+judged AS (SELECT n, any_value(user_id) AS customer_id, any_value(event_time) AS event_time,
+                  max(feature_date) AS feature_date
+           FROM seen JOIN dated ON customer_id = user_id AND feature_date < day GROUP BY n)
+SELECT customer_id, feature_date, p AS churn_probability_90d, min(event_time) AS first_event_time, count(*) AS n_events
+FROM judged JOIN dated USING (customer_id, feature_date) WHERE p >= 0.5 AND NOT isnan(p) GROUP BY 1, 2, 3"""
+
 DAILY_ROLLUPS_SQL_PATH_SQL = f"""WITH {CLEAN_ORDERS_CTE}, {CLEAN_ITEMS_CTE}, {CLEAN_EVENTS_CTE},
 b AS (SELECT 'web_' || user_id AS gid, {_utc_date('event_time')} AS d, count(*) AS total_events,
              count(*) FILTER (WHERE event_type = 'view') AS views,

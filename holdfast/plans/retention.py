@@ -40,6 +40,15 @@ def copurchase_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -
                          f"{data.store}/product_recommendations")
 
 
+def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new products per visitor, learned from who touched what; stores them and their hit rate on held-out products."""
+    data = ShopData(spark, data_dir)
+    shared_dir(spark)
+    seen = recommend.interactions(data.clean("events")).checkpoint()
+    sinks.replace(recommend.hit_rate(seen), f"{data.store}/reports/recommendation_hit_rate")
+    return sinks.replace(recommend.recommend_new(seen), f"{data.store}/visitor_recommendations")
+
+
 # ---------------------------------------------------------------- scores and decisions
 
 def latest_churn_score(spark: SparkSession, data_dir: str) -> DataFrame:

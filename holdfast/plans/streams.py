@@ -29,4 +29,12 @@ def stream_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShopData(spark, data_dir)
     sink = f"{data.store}/stream/daily_event_counts"
     stream.stream_daily_counts(spark, _source(data), sink, f"{data.store}/stream/_ckpt_daily_counts")
-    return stream.current_daily_counts(spark, sink)
+    return stream.latest_rows(spark, sink)
+
+
+def stream_returning_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for customers who come back to the shop while their stored score marks a churn risk."""
+    data = ShopData(spark, data_dir)
+    sink = f"{data.store}/stream/risk_alerts"
+    stream.stream_risk_alerts(spark, _source(data), data.raw("churn_scores"), sink, f"{data.store}/stream/_ckpt_risk_alerts")
+    return stream.latest_rows(spark, sink, stream.ALERT_SCHEMA)

@@ -30,6 +30,17 @@ def read_raw(spark: SparkSession, data_dir: str, table: str, fmt: str = "parquet
     return df.limit(limit) if limit is not None else df
 
 
+def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The records of a raw feed's CSV files below ``path`` as text, one column for each declared one.
+
+    Quoted values may hold commas, doubled quotes and line breaks. An empty
+    field is NULL, a quoted empty one is empty text.
+    """
+    columns = ", ".join(f"{c} string" for c in RAW_SCHEMAS[table].fieldNames())
+    return (spark.read.schema(columns).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("lineSep", "\n").option("nullValue", "\0").csv(path))  # else quoted empty text is NULL too
+
+
 def run_sql(spark: SparkSession, sql: str, **args) -> DataFrame:
     """Run parameterised SQL over registered views (``:name`` markers)."""
     return spark.sql(sql, args=args or None)

@@ -101,7 +101,7 @@ def test_daily_counts_hold_rows_however_late(spark):
         rows = [(d * day, "v", "view", "p", None) for d in days]
         spark.createDataFrame(rows, RAW_SCHEMAS["web_events"]).write.parquet(f"{folder}/src/{number}")
         stream.stream_daily_counts(spark, f"{folder}/src/*", f"{folder}/sink", f"{folder}/progress")
-    got = stream.current_daily_counts(spark, f"{folder}/sink").collect()
+    got = stream.latest_rows(spark, f"{folder}/sink").collect()
     assert {(r["feature_date"] - dt.date(1970, 1, 1)).days: r["daily_views"] for r in got} == {5: 1, 100: 3, 130: 1, 131: 1}
 
 

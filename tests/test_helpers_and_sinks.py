@@ -118,7 +118,7 @@ def test_stream_daily_counts_equal_batch_counts(spark, data_root, scratch):
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
     stream.stream_daily_counts(spark, src, sink, ckpt)
     stream.stream_daily_counts(spark, src, sink, ckpt)
-    got = stream.current_daily_counts(spark, sink)
+    got = stream.latest_rows(spark, sink)
     from holdfast.operators.features import daily_events
     want = daily_events(data.clean("events"))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
