@@ -1,6 +1,7 @@
 """Licence notices in texts, by Dice coefficient over word bigrams.
 
-Texts and templates are reduced to lower-case words. A passage as long as a
+Texts and templates are reduced to lower-case words. Templates too long for a
+text to reach the coefficient are left out at once. A passage as long as a
 template is compared with it where enough of the template's words stand close
 together: a passage reaches the coefficient ``least`` only if it shares at
 least ``least`` of the template's bigrams, so all other places are pruned by a
@@ -71,6 +72,8 @@ class TemplateScanner:
             return []
         found = []
         for name, size, known in self.templates:
+            if 2 * len(pairs) < self.least * (len(pairs) + len(known)):
+                continue  # even a text made up of the template's bigrams alone is too short
             hits = np.flatnonzero(np.isin(pairs, known))
             near = np.searchsorted(hits, hits + size) - np.arange(len(hits))  # hits in the passage from here
             for start in hits[near >= self.least * len(known)]:
