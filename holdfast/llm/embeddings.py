@@ -7,13 +7,15 @@ among their ``nearest`` ones, and two vectors are candidates when they share at
 least ``shared`` of them. Candidates are verified by their cosine in double
 precision. A pair is counted only in the list of the first pivot it shares.
 
-Lists are split into blocks of bounded size and each pair of blocks is one
+Equal vectors of one label are indexed once, with their number, so thousands of
+copies cost no more than one vector. Lists are split into blocks of bounded size and each pair of blocks is one
 group, so a hot list is spread over many tasks. A group returns one row per
 vector with the number of its links and one spanning link, never the pairs.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,12 +57,14 @@ def nearest_pivots(vectors: np.ndarray, nearest: int) -> np.ndarray:
 def _describe(nearest: int):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.assign(vector=[unit(v) for v in batch["vector"]]).dropna(subset=["vector"])
-            for width, part in batch.groupby(batch["vector"].map(len)):
+            batch = batch.assign(vector=[unit(v) for v in batch["vector"]])
+            yield batch[batch["vector"].isna()].assign(width=0, pivots=None, mask=0, digest=None)
+            usable = batch.dropna(subset=["vector"])
+            for width, part in usable.groupby(usable["vector"].map(len)):
                 order = nearest_pivots(np.stack(part["vector"].to_list()), nearest)
                 mask = (np.uint64(1) << order.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
-                yield part.assign(width=width, pivots=list(order.astype(np.int32)),
-                                  mask=mask.view(np.int64))
+                yield part.assign(width=width, pivots=list(order.astype(np.int32)), mask=mask.view(np.int64),
+                                  digest=[hashlib.blake2b(v.tobytes(), digest_size=16).digest() for v in part["vector"]])
 
     return describe
 
@@ -80,7 +84,8 @@ def _compare(cosine: float, shared: int):
             linked &= side[:, None] != side[None, :]
         np.fill_diagonal(linked, False)
         first = spanning_links(linked)
-        return pd.DataFrame({"id": ids, "links": linked.sum(axis=1), "first": ids[first]}) \
+        links = linked @ group["copies"].to_numpy()
+        return pd.DataFrame({"id": ids, "links": links, "first": ids[first]}) \
             .query("links > 0")
 
     return compare
@@ -98,26 +103,34 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     Vectors that are NULL, empty, zero or hold a NULL or non-finite component
     link with nothing, as do vectors of different length. Rows with a NULL id
     get a NULL component and are kept. Rows that repeat an id must not differ;
-    they link with each other once each. Other columns are not read.
+    each counts as a vector of its own. Other columns are not read.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
-    usable = rows.where("id IS NOT NULL AND label IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
-    described = usable.mapInPandas(
+    complete = F.coalesce(F.expr("id IS NOT NULL AND label IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"), F.lit(False))
+    described = checkpointed(rows.where(complete).mapInPandas(
         _describe(nearest),
-        "id long, label string, vector array<double>, width int, pivots array<int>, mask long")
-    lists = checkpointed(described.withColumn("pivot", F.explode("pivots")).drop("pivots"))
+        "id long, label string, vector array<double>, width int, pivots array<int>, mask long, digest binary"))
+    same = ["label", "width", "digest"]
+    distinct = checkpointed(described.where("digest IS NOT NULL").groupBy(*same).agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"),
+        *[F.any_value(c).alias(c) for c in ("vector", "pivots", "mask")]))
+    lists = distinct.drop("digest").withColumn("pivot", F.explode("pivots")).drop("pivots")
     key = ["label", "width", "pivot"]
-    blocks = lists.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
+    blocks = lists.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = (lists.join(blocks, key).withColumn("own", F.pmod(F.xxhash64("id", "mask"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("i", F.greatest("own", "other")).withColumn("j", F.least("own", "other")))
     found = checkpointed(dealt.groupBy(*key, "i", "j").applyInPandas(
         _compare(cosine, shared), "id long, links long, first long"))
-    counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
+    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("first").alias("b")))
-    out = (rows.select("id").join(counts, "id", "left")
-           .join(groups.withColumnRenamed("node", "id"), "id", "left"))
-    component = F.coalesce("component", "id")
-    return out.select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-                      F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+    classes = (distinct.select(*same, "id", "copies").join(counts, "id", "left")
+               .join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .select(*same, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                       F.coalesce("component", "id").alias("component_id")))
+    linked = described.select("id", *same).join(classes, same, "left").select("id", "n_links", "component_id")
+    alone = rows.where(~complete).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    component = F.coalesce("component_id", "id")
+    return linked.unionAll(alone).select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+                                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

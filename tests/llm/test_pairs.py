@@ -105,6 +105,8 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     rows += [[800, [0.0] * 32, 0], [801, None, 0], [802, [float("nan")] + [1.0] * 31, 0], [803, [None] + [1.0] * 31, 0],
              [804, (centre * 1e200).tolist(), 0], [805, (centre * 1e-200).tolist(), 0], [806, centre.tolist(), None],
              [807, [], 0], [808, [1.0, 2.0], 0], [809, [2.0, 4.0], 0], [810, [float("inf")] + [1.0] * 31, 0]]
+    rows += [[900 + i, rows[3 + i % 2][1], i % 2] for i in range(100)]  # copies of a linked vector, under both labels
+    rows += [[1000 + i, [float(i % 3 == 0)] + [1.0] * 5, 1] for i in range(9)]
     units = {i: unit(v if v is None or None not in v else None) for i, v, _ in rows}
     labels = {i: label for i, _, label in rows}
     links = [(a, b) for a, b in itertools.combinations(units, 2)
@@ -114,6 +116,7 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     linked = sum(r.n_links for r in found)
     assert len(found) == len(rows)
     assert 0.99 * 2 * len(links) <= linked <= 2 * len(links)
+    assert {r.n_links for r in found if r.id >= 1000} == {2, 5}  # three and six equal ones
     expected = smallest_reachable(units, links)
     assert sum({r.id: r.component_id for r in found}[i] != c for i, c in expected.items()) <= 3
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
