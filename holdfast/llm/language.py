@@ -56,6 +56,22 @@ def fit_models(texts: list[bytes], labels: list[str]) -> tuple[list[str], np.nda
     return [*names, UNDETERMINED], np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
+def fit_on_sample(sample: DataFrame) -> tuple[list[str], np.ndarray]:
+    """``fit_models`` on ``sample`` (``text, label``), run in one task; no text reaches the driver."""
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            data = pd.concat(parts)
+            names, model = fit_models(data["text"].tolist(), data["label"].tolist())
+            yield pd.DataFrame({"names": [names], "model": [model.tobytes()]})
+
+    found = sample.select("text", "label").repartition(1).mapInPandas(fit, "names array<string>, model binary").collect()
+    if not found:
+        return fit_models([], [])
+    names = list(found[0]["names"])
+    return names, np.frombuffer(found[0]["model"], np.float32).reshape(TRIGRAMS, len(names))
+
+
 def text_probabilities(model: np.ndarray, text: bytes | None) -> np.ndarray:
     """Log likelihood of each language, 0 for the best; all 0 without text."""
     if not text or not text.strip():
@@ -120,8 +136,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.lower(F.regexp_extract(F.coalesce(F.col(declared_col), F.lit("")), r"^\s*([A-Za-z]*)", 1)).alias("declared"),
         F.lower(F.coalesce(F.col(host_col).cast("string"), F.lit(""))).alias("host"))
     labels = texts.where("declared <> ''").select("id", F.col("declared").alias("label"))
-    sample = labelled_sample(texts, labels, rows).orderBy("id").toPandas()
-    names, model = fit_models([bytes(t) for t in sample["text"]], sample["label"].tolist())
+    names, model = fit_on_sample(labelled_sample(texts, labels, rows))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
