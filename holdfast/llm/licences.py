@@ -1,11 +1,11 @@
 """Licence notices in texts, by Dice coefficient over word bigrams.
 
-Texts and templates are reduced to lower-case words. Templates too long for a
-text to reach the coefficient are left out at once. A passage as long as a
-template is compared with it where enough of the template's words stand close
-together: a passage reaches the coefficient ``least`` only if it shares at
-least ``least`` of the template's bigrams, so all other places are pruned by a
-running count before any set is built.
+Texts and templates are reduced to lower-case words; a bigram counts as often as
+it stands there. Passages of every length are compared. One of ``n`` bigrams
+shares at most ``n`` of a template's ``k``, so to reach the coefficient ``d`` it
+has between ``k * d / (2 - d)`` and ``k * (2 - d) / d`` bigrams and shares at
+least the former number. Places with fewer of the template's bigrams close
+together are left out at once.
 """
 
 from __future__ import annotations
@@ -55,38 +55,63 @@ class TemplateScanner:
         self.least = least
         words = [normal_words(text.encode()) for _, text in templates]
         self.number = {w: i + 1 for i, w in enumerate(sorted({w for ws in words for w in ws}))}
-        self.templates = []
-        for (name, _), known in zip(templates, words):
-            pairs = self.pairs(np.array([self.number[w] for w in known]))
-            self.templates.append((name, len(pairs), np.unique(pairs)))
+        pairs = [self.pairs(np.array([self.number[w] for w in known])) for known in words]
+        self.known = np.unique(np.concatenate(pairs))
+        self.templates = [(name, len(p), np.bincount(np.searchsorted(self.known, p), minlength=len(self.known)))
+                          for (name, _), p in zip(templates, pairs)]
 
     def pairs(self, numbers: np.ndarray) -> np.ndarray:
         """One number for each two neighbouring words; 0 where a word is in no template."""
         return np.where((numbers[:-1] > 0) & (numbers[1:] > 0), numbers[:-1] * (len(self.number) + 1) + numbers[1:], 0)
 
+    def near(self, places: np.ndarray, bigrams: np.ndarray, size: int,
+             times: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+        """``shared, dice, -start, bigrams`` of the best passage from each place where one reaches the coefficient.
+
+        ``times`` tells how often each of the ``bigrams`` at ``places`` stands in the template of ``size`` bigrams.
+        """
+        fewest = size * self.least / (2 - self.least) - 1e-9
+        longest = int(size * (2 - self.least) / self.least + 1e-9)
+        held = times[bigrams] > 0
+        places, bigrams = places[held], bigrams[held]
+        ends = np.searchsorted(places, places + longest)
+        starts = np.flatnonzero(ends - np.arange(len(places)) >= fewest)
+        if not len(starts):
+            return
+        # A bigram is shared unless the passage has it as often before as the template does.
+        order = np.argsort(bigrams, kind="stable")
+        earlier = np.arange(len(order)) - times[bigrams[order]]
+        repeated = (earlier >= 0) & (bigrams[order[np.maximum(earlier, 0)]] == bigrams[order])
+        full_from = np.full(len(places), -1)
+        full_from[order[repeated]] = places[order[earlier[repeated]]]
+        for i in starts:
+            shared = np.cumsum(full_from[i:ends[i]] < places[i])
+            length = places[i:ends[i]] - places[i] + 1
+            dice = 2 * shared / (length + size)
+            reached = np.flatnonzero(dice >= self.least)
+            if len(reached):
+                best = reached[np.lexsort((dice[reached], shared[reached]))[-1]]
+                yield int(shared[best]), float(dice[best]), -int(places[i]), int(length[best])
+
     def __call__(self, text: bytes) -> list[tuple[str, float, int, int]]:
-        """``licence, dice, start, words`` of each passage found, the nearest template where several overlap."""
+        """``licence, dice, start, words`` of each passage found.
+
+        Where several overlap, the one that shares most bigrams with its template counts, then the nearest.
+        """
         words = normal_words(text)
         pairs = self.pairs(np.fromiter((self.number.get(w, 0) for w in words), np.int64, len(words)))
-        if not pairs.any():
-            return []
-        found = []
-        for name, size, known in self.templates:
-            if 2 * len(pairs) < self.least * (len(pairs) + len(known)):
-                continue  # even a text made up of the template's bigrams alone is too short
-            hits = np.flatnonzero(np.isin(pairs, known))
-            near = np.searchsorted(hits, hits + size) - np.arange(len(hits))  # hits in the passage from here
-            for start in hits[near >= self.least * len(known)]:
-                passage = pairs[start:start + size]
-                shared = len(np.intersect1d(passage, known))
-                others = len(np.unique(passage[passage > 0])) + int((passage == 0).sum())
-                dice = 2 * shared / (others + len(known))
-                if dice >= self.least:
-                    found.append((dice, size, -int(start), name))
-        chosen: list[tuple[str, float, int, int]] = []
-        for dice, size, start, name in sorted(found, reverse=True):
-            if all(-start + size < s or s + n - 1 < -start for _, _, s, n in chosen):
-                chosen.append((name, dice, -start, size + 1))
+        places = np.flatnonzero(pairs)
+        bigrams = np.minimum(np.searchsorted(self.known, pairs[places]), len(self.known) - 1)
+        held = self.known[bigrams] == pairs[places]
+        places, bigrams = places[held], bigrams[held]
+        found = [(*passage, name) for name, size, times in self.templates
+                 for passage in self.near(places, bigrams, size, times)]
+        chosen, taken = [], np.zeros(len(words), bool)
+        for _, dice, start, length, name in sorted(found, reverse=True):
+            passage = taken[-start:-start + length + 1]
+            if not passage.any():
+                passage[:] = True
+                chosen.append((name, dice, -start, length + 1))
         return sorted(chosen, key=lambda x: x[2])
 
 

@@ -81,6 +81,17 @@ def test_licence_notices(spark):
     assert found[100] == found[101] == found[102] == []
 
 
+def test_shortened_licence_notices(spark):
+    permission = next(t for name, t in TEMPLATES if name == "MIT" and t.startswith("Permission"))
+    rows = [(1, "Released under the MIT License."), (2, permission.split(" and associated")[0]),
+            (3, "Licensed to you under the MIT License."), (4, "under the License"),
+            (5, "Licensed under the MIT License. Released under the MIT License.")]
+    found = {r.id: r.found for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [[x.licence for x in found[i]] for i in range(1, 6)] == [["MIT"], ["MIT"], ["MIT"], [], ["MIT", "MIT"]]
+    assert [(x.start, x.words, round(x.dice, 2)) for x in found[1]] == [(1, 4, 0.86)]
+    assert round(found[2][0].dice, 2) == 0.88
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
