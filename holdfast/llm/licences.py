@@ -17,7 +17,57 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Licence identifiers and the notices by which texts refer to them.
+PERMITTED = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+             "that the following conditions are met")
+BSD_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_THIRD_CLAUSE = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+MIT_GRANT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+             "and associated documentation files")
+MIT_REST = (
+    "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+    "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+    "Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission "
+    "notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", "
+    "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, "
+    "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR "
+    "ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+    "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+ISC_GRANT = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+             "fee is hereby granted")
+ISC_REST = (
+    ", provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "
+    "\"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+    "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, "
+    "NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
+
+
+def gnu_headers(licence: str, name: str, version: str, work: str = "program") -> tuple[tuple[str, str], ...]:
+    """The header that the GNU licences ask for in each file: its first paragraph, for two wordings, and the whole."""
+    grant = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}"
+    later = (f"{grant} as published by the Free Software Foundation, either version {version} of the License, or (at your "
+             "option) any later version.")
+    rest = (f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+            f"warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details. You should "
+            f"have received a copy of the GNU {name} along with this {work}.")
+    only = f"{grant} version {version} as published by the Free Software Foundation"
+    return (licence, later), (licence, only), (licence, f"{later} {rest}")
+
+
+# Licence identifiers, the notices by which texts refer to them, and short licences as a whole.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
@@ -31,13 +81,21 @@ TEMPLATES = (
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-            "and associated documentation files"),
+    ("MIT", MIT_GRANT),
+    ("MIT", f"{MIT_GRANT} {MIT_REST}"),
     ("MIT", "Licensed under the MIT License"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-            "fee is hereby granted"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met"),
+    ("ISC", ISC_GRANT),
+    ("ISC", f"{ISC_GRANT} {ISC_REST}"),
+    ("BSD-3-Clause", PERMITTED),
+    ("BSD-3-Clause", f"{PERMITTED}: {BSD_CLAUSES} {BSD_THIRD_CLAUSE} {BSD_DISCLAIMER}"),
+    ("BSD-2-Clause", f"{PERMITTED}: {BSD_CLAUSES} {BSD_DISCLAIMER}"),
+    *gnu_headers("GPL-3.0", "General Public License", "3"),
+    *gnu_headers("GPL-2.0", "General Public License", "2"),
+    *gnu_headers("LGPL-3.0", "Lesser General Public License", "3"),
+    *gnu_headers("LGPL-2.1", "Lesser General Public License", "2.1", "library"),
+    *gnu_headers("AGPL-3.0", "Affero General Public License", "3"),
+    # A notice without a version leaves the choice of it open.
+    ("GPL-1.0-or-later", "licensed under the GNU General Public License"),
 )
 
 _SPACED = bytes(c if chr(c).isalnum() and c < 128 or c >= 128 else 32 for c in range(256))

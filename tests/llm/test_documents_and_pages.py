@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.fingerprints import changed_sections, compare_edited, with_fingerprint
 from holdfast.llm.language import identify_languages
-from holdfast.llm.licences import TEMPLATES, scan_licences
+from holdfast.llm.licences import TEMPLATES, TemplateScanner, scan_licences
 from holdfast.llm.quality import fit_quality, quality_score
 from holdfast.llm.url_rules import judge_urls
 from holdfast.llm.warc import archive_pages, gzip_members, payload_digest, read_record, record_member
@@ -92,6 +92,22 @@ def test_shortened_licence_notices(spark):
     assert round(found[2][0].dice, 2) == 0.88
 
 
+def test_whole_licences_and_headers():
+    scan = lambda text: [x[0] for x in TemplateScanner(TEMPLATES, 0.8)(text.encode())]
+    whole = {name: text for name, text in sorted(TEMPLATES, key=lambda t: len(t[1]))}
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC"):
+        assert len(whole[name]) > 600
+        owned = whole[name].replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "REGENTS").replace("2. ", "* ").replace("1. ", "* ")
+        assert scan(f"Copyright (c) 2020 A. Holder. All rights reserved. {owned}") == [name]
+    header = ("This file is part of Thing. Thing is free software: you can redistribute it and/or modify it under the terms of "
+              "the GNU {}General Public License as published by the Free Software Foundation, {} version {} of the License, or "
+              "(at your option) any later version.")
+    for name, kind, version in (("GPL-3.0", "", "3"), ("GPL-2.0", "", "2"), ("LGPL-3.0", "Lesser ", "3"),
+                                ("LGPL-2.1", "Lesser ", "2.1"), ("AGPL-3.0", "Affero ", "3")):
+        assert scan(header.format(kind, "either", version)) == [name]
+    assert scan("Licensed under the GNU General Public License.") == ["GPL-1.0-or-later"]
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
