@@ -28,7 +28,7 @@ from holdfast.llm.components import checkpointed
 
 CAPACITY = 2048
 GROUP_PIECES = 50_000       # pieces packed together in one task
-SEARCHED_BINS = 64          # emptiest bins that the local search works on at a time
+SEARCHED_BINS = 64          # bins that the local search works on at a time
 CACHED_CHUNKS = 1_000_000   # chunks of text whose ids a Python worker remembers
 
 
@@ -108,44 +108,71 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def _improve(source: list[int], target: list[int], lengths: list[int], room: int) -> bool:
     """Shift tokens from ``source`` to the at least as full ``target``: the best move or exchange that fits."""
     best, change = 0, None
-    for i, piece in enumerate(source):
-        if best < lengths[piece] <= room:
-            best, change = lengths[piece], ([i], [])
-    have = sorted((lengths[p], j) for j, p in enumerate(target))
-    singles = [([i], lengths[p]) for i, p in enumerate(source)]
-    doubles = [([i, k], lengths[source[i]] + lengths[source[k]])
-               for i in range(len(source)) for k in range(i)] if len(source) <= 32 else []
-    for out, size in singles + doubles:
-        at = bisect.bisect_left(have, (size - room, -1))  # the shortest piece whose place is enough
-        if at < len(have) and best < size - have[at][0] <= room:
-            best, change = size - have[at][0], (out, [have[at][1]])
+    give = sorted({lengths[p]: p for p in source}.items())  # pieces of one length are as good as each other
+    have = sorted({lengths[p]: p for p in target}.items())
+    at = bisect.bisect_right(give, (room, len(lengths))) - 1
+    if at >= 0:
+        best, change = give[at][0], ([give[at][1]], [])
+    for back, q in have:
+        if best == room:
+            break
+        at = bisect.bisect_right(give, (room + back, len(lengths))) - 1  # the longest piece that fits in its place
+        if at >= 0 and give[at][0] - back > best:
+            best, change = give[at][0] - back, ([give[at][1]], [q])
+    if best < room and len(source) > 1:
+        twins = {}
+        for p in source:
+            twins.setdefault(lengths[p], []).append(p)
+        for back, q in have:
+            for size, p in give:
+                at = bisect.bisect_right(give, (min(room + back - size, size), len(lengths))) - 1
+                if at >= 0 and give[at][1] == p and len(twins[size]) == 1:
+                    at -= 1
+                if at >= 0 and size + give[at][0] - back > best:
+                    other = give[at][1] if give[at][1] != p else twins[size][0]
+                    best, change = size + give[at][0] - back, ([p, other], [q])
+            if best == room:
+                break
     if change is None:
         return False
-    out, back = ([source[i] for i in change[0]], [target[j] for j in change[1]])
+    out, back = change
     source[:] = [p for p in source if p not in out] + back
     target[:] = [p for p in target if p not in back] + out
     return True
 
 
+def _search(batch: list[int], bins: list[list[int]], fill: list[int], lengths: list[int], capacity: int,
+            fewest: int) -> bool:
+    """Improve the bins of ``batch`` among each other until nothing changes or ``fewest`` are left; whether anything did."""
+    ever, changed = False, True
+    while changed and len(fill) - fill.count(0) > fewest:
+        changed = False
+        batch = sorted((i for i in batch if 0 < fill[i] < capacity), key=lambda i: fill[i])
+        for a in batch:
+            for b in reversed(batch):
+                while a != b and 0 < fill[a] <= fill[b] < capacity and \
+                        _improve(bins[a], bins[b], lengths, capacity - fill[b]):
+                    ever = changed = True
+                    fill[a], fill[b] = (sum(lengths[p] for p in bins[x]) for x in (a, b))
+    return ever
+
+
 def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Raise the sum of squared fills between underfull bins; returns the bins that aren't empty.
 
-    Works on the emptiest bins, where room is left. Every change raises the
-    sum, so the search ends.
+    Each round searches the emptiest bins, where most room is left, and then all
+    underfull bins in batches that mix emptier with fuller ones. Every change
+    raises the sum, so the search ends: when a whole round changes nothing, or
+    when the bins are as few as the tokens allow.
     """
     fill = [sum(lengths[p] for p in b) for b in bins]
-    under = sorted((i for i in range(len(bins)) if fill[i] < capacity), key=lambda i: fill[i])[:SEARCHED_BINS]
+    fewest = max(-(-sum(fill) // capacity), sum(2 * n > capacity for n in lengths))
     changed = True
-    while changed and sum(fill[i] for i in under) <= capacity * (len(under) - 1):
-        changed = False
-        under.sort(key=lambda i: fill[i])
-        for a in under:
-            for b in reversed(under):
-                while a != b and bins[a] and 0 < fill[a] <= fill[b] < capacity and \
-                        _improve(bins[a], bins[b], lengths, capacity - fill[b]):
-                    changed = True
-                    fill[a], fill[b] = (sum(lengths[p] for p in bins[x]) for x in (a, b))
-        under = [i for i in under if bins[i]]
+    while changed and len(fill) - fill.count(0) > fewest:
+        under = sorted((i for i in range(len(bins)) if 0 < fill[i] < capacity), key=lambda i: fill[i])
+        count = -(-len(under) // SEARCHED_BINS)
+        changed = any([_search(batch, bins, fill, lengths, capacity, fewest)
+                       for batch in (under[:SEARCHED_BINS], *(under[n::count] for n in range(count)))])
     return [b for b in bins if b]
 
 

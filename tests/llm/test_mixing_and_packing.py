@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from holdfast.llm.mixing import mix_sources
-from holdfast.llm.packing import ChunkedEncoder, best_fit, local_search, pack_documents
+from holdfast.llm.packing import ChunkedEncoder, _improve, best_fit, local_search, pack_documents
 
 
 def shared_targets(sizes, weights, most=3):
@@ -117,3 +117,19 @@ def test_local_search_empties_bins():
     assert sorted(p for b in packed for p in b) == list(range(3000))
     assert all(sum(lengths[p] for p in b) <= 2048 for b in packed)
     assert len(packed) <= -(-sum(lengths) // 2048) + 1
+
+
+def test_local_search_takes_in_all_underfull_bins():
+    rng = random.Random(1)
+    lengths = [rng.randint(600, 750) for _ in range(2000)]  # three fit only if long ones go with short ones
+    packed = local_search(best_fit(lengths, 2048), lengths, 2048)
+    assert sorted(p for b in packed for p in b) == list(range(2000))
+    assert all(sum(lengths[p] for p in b) <= 2048 for b in packed)
+    assert len(packed) <= 2000 / 3 + 4
+
+
+def test_two_pieces_replace_one_in_bins_of_many():
+    source, target, lengths = list(range(40)), [40, 41], [3] * 40 + [5, 117]
+    assert _improve(source, target, lengths, 1)  # two threes in place of the five
+    assert [sum(lengths[p] for p in b) for b in (source, target)] == [119, 123]
+    assert sorted(source + target) == list(range(42))
