@@ -1,7 +1,10 @@
 """Merkle fingerprints of documents.
 
-A text is cut into passages: lines, and in them clauses. Passages are the
-leaves of a hash tree. A section closes after a passage whose own hash says so,
+A text is cut into passages: lines, and in them clauses. Long clauses are cut
+further, after words that end in certain letters, so an unpunctuated text has
+many passages too, and the same words are cut alike in an edited text. In
+scripts without spaces two such letters in a row do this. Passages are the leaves
+of a hash tree. A section closes after a passage whose own hash says so,
 about every eighth, so an insertion changes the sections it touches and no
 others. Section hashes make up the root.
 
@@ -19,13 +22,33 @@ from pyspark.sql import functions as F
 from holdfast.functions.ranking import row_numbers
 from holdfast.llm.components import checkpointed
 
-PASSAGE_END = r"(?<=[.,;:!?|]\s)|(?<=\n)"
+LONG = 30       # characters from which a clause is cut further
+LONGEST = 160   # characters of a passage, also where no word ends in a chosen letter
+
+LATIN = "aeimquy\u00e1\u00e9\u00ed\u00f3\u00fa"
+# First and last letter of other scripts, and how far apart the chosen groups start; each takes a quarter of that.
+SCRIPTS = (("\u03b1", "\u03c9", 4), ("\u0430", "\u045f", 4), ("\u05d0", "\u05ea", 4), ("\u0620", "\u064a", 4),
+           ("\u0900", "\u0dff", 16), ("\u0e00", "\u109f", 8), ("\u1780", "\u17dc", 8), ("\u3040", "\u30ff", 8),
+           ("\u3400", "\u9fff", 256), ("\uac00", "\ud7a3", 1024))
+OTHERS = "".join(f"{chr(c)}-{chr(c + step // 4 - 1)}" for low, high, step in SCRIPTS for c in range(ord(low), ord(high) + 1, step))
+UNSPACED = "\u0e00-\u109f\u1780-\u17dc\u3040-\u30ff\u3400-\u9fff"
+CLAUSE_END = r"(?<=[.,;:!?|\u060c\u061b\u061f\u06d4\u0964]\s)|(?<=[\n\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f\u104a\u104b\u17d4])"
+# The many groups of OTHERS are tried only behind a letter that may be in them.
+WORD_END = (rf"(?<=\s)(?:(?<=[{LATIN}]\s)|(?<=[^\x00-\u036f]\s)(?<=[{OTHERS}]\s))"
+            rf"|(?<=[{UNSPACED}])(?<=[{OTHERS}]{{2}})")
+PART = rf"(?s).{{{LONG},{LONGEST}}}?(?:{WORD_END}|\z)|.{{1,{LONGEST}}}"
+
+
+def passages(text: Column) -> Column:
+    """The passages of a text in order; joined they are the text."""
+    return F.flatten(F.transform(F.split(text, CLAUSE_END), lambda clause: F.when(
+        F.length(clause) > LONG, F.regexp_extract_all(clause, F.lit(PART), F.lit(0))).otherwise(F.array(clause))))
 
 
 def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     """``df`` with the fingerprint of ``text_col``; a NULL text counts as empty."""
-    passages = F.split(F.coalesce(F.col(text_col), F.lit("")), PASSAGE_END)
-    leaves = F.array_join(F.transform(passages, lambda p: F.substring(F.sha2(p, 256), 1, 16)), " ")
+    parts = passages(F.coalesce(F.col(text_col), F.lit("")))
+    leaves = F.array_join(F.transform(parts, lambda p: F.substring(F.sha2(p, 256), 1, 16)), " ")
     sections = F.split(leaves, "(?<=[01]) ")
     root = F.sha2(F.array_join(F.transform("_sections", lambda s: F.sha2(s, 256)), ""), 256)
     short = F.regexp_replace(F.array_join("_sections", "/"), "([0-9a-f]{8})[0-9a-f]{8} ?", "$1")

@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from holdfast.llm.fingerprints import changed_sections, compare_edited, with_fingerprint
+from holdfast.llm.fingerprints import changed_sections, compare_edited, likeness, passages, with_fingerprint
 from holdfast.llm.language import identify_languages
 from holdfast.llm.licences import TEMPLATES, TemplateScanner, scan_licences
 from holdfast.llm.quality import fit_quality, quality_score
@@ -58,6 +58,24 @@ def test_an_edit_changes_few_sections(spark):
     assert 1 <= len(changed) <= 2
 
 
+def test_unpunctuated_texts_have_several_passages(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abdefghilmnoprstu") for _ in range(rng.randint(2, 8)))
+    texts = [" ".join(word() for _ in range(200)) for _ in range(3)]
+    texts += ["".join(chr(rng.randint(low, high)) for _ in range(900)) for low, high in ((0x4e00, 0x9fff), (0x0e01, 0x0e2e))]
+    texts += ["x" * 2000, texts[0][:100]]
+    rows = spark.createDataFrame([(i, t, t[:len(t) * 2 // 3] + "x y " * (len(t) // 12), f"{t[:7]}new {t[7:]}")
+                                  for i, t in enumerate(texts)], "id int, text string, cut string, moved string")
+    for name in ("text", "cut", "moved"):
+        rows = with_fingerprint(rows, name, f"{name}_print")
+    found = rows.select("text", F.array_join(passages("text"), "").alias("joined"),
+                        likeness(F.col("text_print"), F.col("cut_print")).alias("cut"),
+                        likeness(F.col("text_print"), F.col("moved_print")).alias("moved")).orderBy("id").collect()
+    assert all(r.joined == r.text for r in found)
+    assert min(r.cut for r in found[:5]) > 0.6 and min(r.cut for r in found) > 0
+    assert min(r.moved for r in found[:5]) > 0.6
+
+
 def test_languages_from_fused_evidence(spark):
     rng = random.Random(1)
     words = {"en": "the of and thing with that from".split(), "de": "der und nicht schon auch über ein".split()}
