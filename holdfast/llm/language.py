@@ -1,7 +1,7 @@
 """Language identification by fusing evidence in Bayes' rule.
 
 - The text: likelihoods of all its byte trigrams under one model per language,
-  fitted on a bounded sample of declared languages.
+  fitted on a bounded sample of each declared language.
 - The declared language, as markup states it: how often each declaration goes
   with each language in the whole corpus.
 - Where the text comes from: a prior for each host. Hosts with few documents
@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import checkpointed
-from holdfast.llm.sampling import labelled_sample
+from holdfast.llm.sampling import sample_of_each_label
 
 TRIGRAMS = 1 << 16      # hashed byte trigrams of a model
-SAMPLE_ROWS = 4_000     # declared texts that the models are fitted on
-LEAST_SHARE = 0.002     # of the sample; rarer declarations get no model
+SAMPLE_ROWS = 1_000     # declared texts of each language that its model is fitted on
+LEAST_TEXTS = 10        # sampled texts that give a language a model, whatever its share
+LEAST_SHARE = 0.002     # of a small sample, from which fewer texts do
 DEPENDENCE = 8.0        # overlapping trigrams count as independent after division by this
 PSEUDO = 5.0            # documents that the level above counts for in a smoothed prior
 UNDETERMINED = "und"
@@ -47,7 +48,8 @@ def trigram_places(text: bytes) -> np.ndarray:
 def fit_models(texts: list[bytes], labels: list[str]) -> tuple[list[str], np.ndarray]:
     """Languages in order, and the log probability of each trigram; the last column is the undetermined one."""
     names, sizes = np.unique(labels, return_counts=True)
-    names = [str(n) for n, size in zip(names, sizes) if size >= LEAST_SHARE * len(labels) and n != UNDETERMINED]
+    least = min(LEAST_TEXTS, LEAST_SHARE * len(labels))
+    names = [str(n) for n, size in zip(names, sizes) if size >= least and n != UNDETERMINED]
     counts = np.full((TRIGRAMS, len(names) + 1), 0.05)
     for text, label in zip(texts, labels):
         if label in names:
@@ -125,7 +127,8 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``host_col`` names the column with a host name or any other name of the
     origin. A document is accepted when its text has visible characters and a
-    known language reaches the probability ``least``.
+    known language reaches the probability ``least``. ``rows`` bounds the texts
+    of each declared language that its model is fitted on.
 
     A NULL or blank text is not accepted and gets the language that the other
     evidence suggests. A NULL declaration or host is a value of its own. Rows
@@ -136,7 +139,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.lower(F.regexp_extract(F.coalesce(F.col(declared_col), F.lit("")), r"^\s*([A-Za-z]*)", 1)).alias("declared"),
         F.lower(F.coalesce(F.col(host_col).cast("string"), F.lit(""))).alias("host"))
     labels = texts.where("declared <> ''").select("id", F.col("declared").alias("label"))
-    names, model = fit_on_sample(labelled_sample(texts, labels, rows))
+    names, model = fit_on_sample(sample_of_each_label(texts, labels, rows))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -90,6 +90,15 @@ def test_languages_from_fused_evidence(spark):
     assert identify_languages(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
 
 
+def test_rare_languages_have_a_model(spark):
+    rng = random.Random(6)
+    words = {"en": "the of and thing with that from".split(), "fi": "joka hän mutta niin kuin ovat myös".split()}
+    rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(40)), lang, "a")
+            for i in range(3000) for lang in ["fi" if i % 250 == 7 else "en"]]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), rows=50)
+    assert {r.id for r in found.where("language = 'fi' AND accepted").collect()} == {r[0] for r in rows if r[2] == "fi"}
+
+
 def test_licence_notices(spark):
     rows = [(i, f"Some words before. {notice.upper()}! The end of it.") for i, (_, notice) in enumerate(TEMPLATES)]
     rows += [(100, None), (101, ""), (102, "the license of the software and the terms"), (103, "a " * 50_000 + TEMPLATES[0][1])]
