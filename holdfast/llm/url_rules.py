@@ -37,18 +37,39 @@ def address_of(rest: Column) -> Column:
     return F.concat(host_of(rest), F.regexp_extract(rest, r"^[^/?#]*([^#]*)", 1))
 
 
+def without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps followed."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(steps, 2, 1 << 30), F.array(F.lit("")), lambda done, step: (
+        F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step)))))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.array_join(kept, "/")).otherwise(path)
+
+
+def resolved(target: Column, rest: Column) -> Column:
+    """What follows the scheme of a link's ``target`` on the page ``rest``; empty for other than web addresses."""
+    target = F.regexp_replace(target, "(?i)&(amp|#38|#x26);", "&")
+    folder = F.regexp_replace(path_of(rest), r"[^/]*$", "")
+    full = (F.when(target.startswith("//"), F.substring(target, 3, 1 << 30))
+            .when(target.startswith("/"), F.concat(host_of(rest), target))
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), after_scheme(target))
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), "")
+            .when(target.startswith("?"), F.concat(host_of(rest), path_of(rest), target))
+            .when(target.startswith("#"), rest)
+            .otherwise(F.concat(host_of(rest), F.when(folder == "", "/").otherwise(folder), target)))
+    return F.concat(host_of(full), without_dots(path_of(full)), F.regexp_extract(full, r"^[^?#]*(.*)", 1))
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``a, b``: addresses tied by a canonical link or an immediate redirect in a page's html.
 
-    Targets may be absolute, start with ``//``, or start with ``/``; others are ignored.
+    Targets may be absolute or relative to the page.
     """
     rest, html = after_scheme(F.col(url_col)), F.col(html_col)
     targets = F.explode(F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1)))
     found = pages.select(rest.alias("rest"), targets.alias("target")).where("rest <> '' AND target <> ''")
-    target = F.col("target")
-    full = (F.when(target.startswith("//"), F.substring(target, 3, 1 << 30))
-            .when(target.startswith("/"), F.concat(host_of(F.col("rest")), target))
-            .otherwise(after_scheme(target)))
+    full = resolved(F.col("target"), F.col("rest"))
     return (found.select(address_of(F.col("rest")).alias("a"), address_of(full).alias("b"))
             .where("b <> '' AND a <> b"))
 

@@ -12,7 +12,7 @@ from holdfast.llm.fingerprints import changed_sections, compare_edited, likeness
 from holdfast.llm.language import identify_languages
 from holdfast.llm.licences import TEMPLATES, TemplateScanner, scan_licences
 from holdfast.llm.quality import fit_quality, quality_score
-from holdfast.llm.url_rules import judge_urls
+from holdfast.llm.url_rules import judge_urls, page_links
 from holdfast.llm.warc import archive_pages, gzip_members, payload_digest, read_record, record_member
 
 
@@ -34,6 +34,16 @@ def test_url_rules_and_aliases(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), rules).count() == 0
 
 
+def test_relative_and_escaped_link_targets(spark):
+    cases = [("http://h/d/p", "page.html", "h/d/page.html"), ("http://h/d/e/p?q", "../x", "h/d/x"), ("http://h/d/p?q=1", "?id=2", "h/d/p?id=2"),
+             ("http://h", "x", "h/x"), ("http://h/p", "https://H/p?a=1&amp;b=2", "h/p?a=1&b=2"), ("http://h/d/p", "./", "h/d/"),
+             ("http://h/d/p", "../../../x?u=http://o/../y", "h/x?u=http://o/../y"), ("http://h/p", "//o/a/./b/..", "o/a/"),
+             ("http://h/p?q", "#top", None), ("http://h/p", "mailto:a", None)]
+    for url, target, address in cases:
+        page = spark.createDataFrame([(url, f'<link rel="canonical" href="{target}">')], "url string, html string")
+        assert [r.b for r in page_links(page).collect()] == [address] * (address is not None), target
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = {5: "One. Two, three.\nFour é 😀. Five. Six.", 3: "", 9: None, 7: "One. Two, three.\nFour é 😀. Five. Six.", 1: "x" * 50}
     found = {r.id: r for r in compare_edited(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
