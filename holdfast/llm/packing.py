@@ -12,6 +12,7 @@ bins until some bins are empty.
 from __future__ import annotations
 
 import bisect
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ CAPACITY = 2048
 GROUP_PIECES = 50_000       # pieces packed together in one task
 SEARCHED_BINS = 64          # bins that the local search works on at a time
 CACHED_CHUNKS = 1_000_000   # chunks of text whose ids a Python worker remembers
+BYTE_SPACE = "\u0120"         # how byte-level vocabularies write a space
 
 
 class ChunkedEncoder:
@@ -37,31 +39,51 @@ class ChunkedEncoder:
 
     The tokenizers meant here split a text before a single space that stands
     between two visible characters, so the chunks ``word``, `` word`` ... can be
-    encoded apart. A text with any other white space next to a space is encoded
-    as a whole.
+    encoded apart. Chunks not met before are encoded in one go and told apart by
+    the tokens that begin with a space. A text with any other white space next to
+    a space is encoded as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        tokens = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(tokens.values()) + 1, bool)
+        self.after_space[[n for token, n in tokens.items() if token.startswith(BYTE_SPACE)]] = True
         self.known: dict[str, bytes] = {}
+        self.openings: dict[str, bytes] = {}  # chunks at the start of a text, without a space
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, chunks: list[str]) -> None:
+        ids = self._encode(" " + " ".join(chunks))
+        starts = np.flatnonzero(self.after_space[ids]).tolist()
+        if len(starts) != len(chunks):
+            raise ValueError("the tokenizer joins or splits words at spaces in an unknown way")
+        ids = ids.tobytes()
+        self.known.update((c, ids[4 * lo:4 * hi]) for c, lo, hi in zip(chunks, starts, [*starts[1:], len(ids) // 4]))
 
     def __call__(self, text: str) -> bytes:
         """The ids as unsigned little-endian 32-bit numbers."""
         first, *rest = text.split(" ")
-        if len(self.known) > CACHED_CHUNKS:
+        if len(self.known) + len(self.openings) > CACHED_CHUNKS:
             self.known.clear()
+            self.openings.clear()
         new = [c for c in set(rest) if c not in self.known]
         if any(not c or c[0].isspace() or c[-1].isspace() for c in new) or first[-1:].isspace() or not first:
-            return self._encode([text])[0]
-        self.known.update(zip(new, self._encode([f" {c}" for c in new])))
-        return b"".join([*self._encode([first]), *map(self.known.__getitem__, rest)])
+            return self._encode(text).tobytes()
+        if new:
+            self._learn(new)
+        if first not in self.openings:
+            self.openings[first] = self._encode(first).tobytes()
+        return b"".join([self.openings[first], *map(self.known.__getitem__, rest)])
 
 
-_encoders: dict[str, ChunkedEncoder] = {}  # one for each Python worker and tokenizer
+@functools.cache
+def encoder_of(path: str) -> ChunkedEncoder:
+    """One encoder for each Python worker and tokenizer; Spark finds this function by name, so it lasts between tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+    return ChunkedEncoder(path)
 
 
 def _cut(path: str, end_id: int, capacity: int):
@@ -70,10 +92,7 @@ def _cut(path: str, end_id: int, capacity: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        if path not in _encoders:
-            _encoders[path] = ChunkedEncoder(path)
-        encoder = _encoders[path]
+        encoder = encoder_of(path)
         for batch in batches:
             rows: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
