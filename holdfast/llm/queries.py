@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.credentials import CERTAIN, find_credentials
 from holdfast.llm.embeddings import near_duplicate_vectors
 from holdfast.llm.fingerprints import compare_edited
 from holdfast.llm.language import identify_languages
@@ -97,3 +98,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_pages(table(spark, data_dir, "pages")).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"), "intact")
+
+
+def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document gives away secrets: counts and a digest of the certain ones, and all of them as text."""
+    found = find_credentials(table(spark, data_dir, "documents"))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    certain = F.filter("spans", lambda s: s["kind"].isin(*CERTAIN))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("id").alias("doc_id"), *[count(kind) for kind in CERTAIN],
+                        F.sha2(text(certain).cast("binary"), 256).alias("base_sha256"), text("spans").alias("spans"))
