@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import bisect
 import functools
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,31 @@ CACHED_CHUNKS = 1_000_000   # chunks of text whose ids a Python worker remembers
 BYTE_SPACE = "\u0120"         # how byte-level vocabularies write a space
 
 
+# How the usual byte-level vocabularies split a text before they merge bytes into tokens.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+WIDE_SPACE = re.compile(r"^ |\s | \s|\s$")  # a space beside another white space or an edge of the text
+
+
+def byte_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """A faster encoder with the same ids, for a plain byte-level vocabulary numbered in the order of its merges; else None."""
+    parts = json.loads(tokenizer.to_str())
+    model, split = parts["model"], parts["pre_tokenizer"] or {}
+    plain = model["type"] == "BPE" and not parts["normalizer"] and split.get("type") == "ByteLevel" \
+        and split.get("use_regex") and not split.get("add_prefix_space") \
+        and not any(model.get(k) for k in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
+    if not plain:
+        return None
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(pair)] for pair in model["merges"]]
+    if merged != sorted(set(merged)) or len(merged) + 256 != len(vocabulary):
+        return None
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]  # bytes written as themselves
+    signs = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
+    ranks = {bytes(signs[c] for c in token): n for token, n in vocabulary.items()}
+    return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 class ChunkedEncoder:
     """Token ids of whole texts, remembering those of each space-separated chunk.
 
@@ -49,10 +77,14 @@ class ChunkedEncoder:
         tokens = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(tokens.values()) + 1, bool)
         self.after_space[[n for token, n in tokens.items() if token.startswith(BYTE_SPACE)]] = True
+        self.fast = byte_encoder(self.tokenizer)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.openings: dict[str, bytes] = {}  # chunks at the start of a text, without a space
 
     def _encode(self, text: str) -> np.ndarray:
+        if self.fast and not any(token in text for token in self.special):
+            return np.array(self.fast.encode_ordinary(text), "<u4")
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, chunks: list[str]) -> None:
@@ -69,9 +101,9 @@ class ChunkedEncoder:
         if len(self.known) + len(self.openings) > CACHED_CHUNKS:
             self.known.clear()
             self.openings.clear()
-        new = [c for c in set(rest) if c not in self.known]
-        if any(not c or c[0].isspace() or c[-1].isspace() for c in new) or first[-1:].isspace() or not first:
+        if not text or WIDE_SPACE.search(text):
             return self._encode(text).tobytes()
+        new = list(set(rest).difference(self.known))
         if new:
             self._learn(new)
         if first not in self.openings:
