@@ -101,9 +101,9 @@ class ChunkedEncoder:
         if len(self.known) + len(self.openings) > CACHED_CHUNKS:
             self.known.clear()
             self.openings.clear()
-        if not text or WIDE_SPACE.search(text):
-            return self._encode(text).tobytes()
         new = list(set(rest).difference(self.known))
+        if not first or WIDE_SPACE.search(" ".join([first, *new])):
+            return self._encode(text).tobytes()
         if new:
             self._learn(new)
         if first not in self.openings:
