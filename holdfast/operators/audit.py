@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from holdfast.functions.columns import floor_days_between, utc_date
 from holdfast.functions.quantiles import quantile_columns
+from holdfast.operators.clean import distinct_keys
 from holdfast.session import shared_dir
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -351,3 +352,42 @@ def ordered_preview(events: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` rows by user, then time, NULLs last (a global top-k)."""
     return (events.orderBy(F.asc_nulls_last("user_id"), F.asc_nulls_last("event_time"))
             .limit(n).select("user_id", "event_time", "event_type", "product_id", "transaction_id"))
+
+
+def volume_anomalies(times: dict[str, tuple[DataFrame, str]], days: int = 28) -> DataFrame:
+    """Rows per feed and UTC day, and whether a day is unusual given the ``days`` before it.
+
+    ``times`` gives each feed's table and time column. Days without rows count
+    as 0; a day is unusual outside the quartile fences of the days before it, and
+    unjudged while there are fewer than ``days`` of them. The windows run over one
+    row per feed and day.
+    """
+    counts = None
+    for feed, (df, column) in times.items():
+        c = df.where(F.col(column).isNotNull()).groupBy(utc_date(column).alias("feature_date")).agg(
+            F.count(F.lit(1)).alias("n_rows")).withColumn("feed", F.lit(feed))
+        counts = c if counts is None else counts.unionByName(c)
+    order = Window.partitionBy("feed").orderBy("feature_date")
+    gap_end = F.coalesce(F.date_sub(F.lead("feature_date").over(order), 1), F.col("feature_date"))
+    whole = counts.withColumn("gap_end", gap_end).withColumn("day", F.explode(F.sequence("feature_date", "gap_end"))).select(
+        "feed", F.col("day").alias("feature_date"), F.when(F.col("day") == F.col("feature_date"), F.col("n_rows")).otherwise(0).alias("n_rows"))
+    before = order.rowsBetween(-days, -1)
+    q1, q3 = (F.percentile("n_rows", F.lit(p)).over(before) for p in (0.25, 0.75))
+    judged = whole.select("*", F.count(F.lit(1)).over(before).alias("n_before"), q1.alias("q1"), q3.alias("q3"))
+    fence = lambda side: F.when(F.col("n_before") == days, side)
+    return judged.select(
+        "feed", "feature_date", "n_rows", fence(F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("low"),
+        fence(F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("high")).withColumn(
+        "is_anomaly", (F.col("n_rows") < F.col("low")) | (F.col("n_rows") > F.col("high")))
+
+
+def reconcile_ids(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """``id`` and one flag per source: whether the id occurs in that table and column.
+
+    Each source sends every id once, however often it occurs.
+    """
+    known = None
+    for flag, (df, column) in sources.items():
+        ids = distinct_keys(df, column).select(F.col(column).alias("id"), *[F.lit(f == flag).alias(f) for f in sources])
+        known = ids if known is None else known.unionByName(ids)
+    return known.where("id IS NOT NULL").groupBy("id").agg(*[F.bool_or(f).alias(f) for f in sources])

@@ -176,7 +176,7 @@ def _customer_window(order_col: str = "feature_date") -> Window:
     return Window.partitionBy("customer_id").orderBy(order_col)
 
 
-def densify(daily: DataFrame, end: Column | None = None, keep_helpers: bool = False) -> DataFrame:
+def densify(daily: DataFrame, end: Column | None = None, keep_helpers: bool = False, since: str | None = None) -> DataFrame:
     """One row per customer and day from the first to the last active day.
 
     Filler days have every measure 0. With ``end`` (a date column or
@@ -184,7 +184,9 @@ def densify(daily: DataFrame, end: Column | None = None, keep_helpers: bool = Fa
     their last activity. Running totals and the last order day are computed on
     the sparse rows and carried onto the filler days they cover, which is
     exact because filler days add nothing. With ``keep_helpers`` the columns
-    ``_cum_*`` and ``_last_order_date`` stay on the output.
+    ``_cum_*`` and ``_last_order_date`` stay on the output. ``since`` may name a
+    date column with the customer's first day wanted; it stays on the output, and
+    earlier days only add to the running totals.
     """
     w = _customer_window()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -197,10 +199,13 @@ def densify(daily: DataFrame, end: Column | None = None, keep_helpers: bool = Fa
     last_day = F.col("feature_date") if end is None else F.greatest(F.col("feature_date"), end)
     upper = F.coalesce(F.date_sub("_next", 1), last_day)
     measures = [c for c in DAILY_MEASURES if c in daily.columns]
+    first_day, carried = F.col("feature_date"), []
+    if since:
+        sparse, first_day, carried = sparse.where(upper >= F.col(since)), F.greatest("feature_date", since), [since]
     dense = (sparse
-             .withColumn("_day", F.explode(F.sequence(F.col("feature_date"), upper)))
+             .withColumn("_day", F.explode(F.sequence(first_day, upper)))
              .select(
-                 "customer_id", F.col("_day").alias("feature_date"),
+                 *carried, "customer_id", F.col("_day").alias("feature_date"),
                  *[F.when(F.col("_day") == F.col("feature_date"), F.col(m))
                    .otherwise(F.lit(0).cast(daily.schema[m].dataType)).alias(m) for m in measures],
                  *[f"_cum_{m}" for m, _ in ROLLING_STEMS], "_last_order_date"))

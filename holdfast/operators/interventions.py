@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import rules
+from holdfast.functions.columns import MICROS_PER_DAY
 from holdfast.functions.ranking import row_numbers
+from holdfast.operators.asof import as_of_join
+from holdfast.operators.clean import valid_orders
 from holdfast.schemas import LOG_COLUMNS, MONEY, OUTCOME_COLUMNS, RAW_SCHEMAS
 from holdfast.sources.sinks import update_by_key
 
@@ -154,6 +157,36 @@ def record_outcomes(log: DataFrame, outcomes: DataFrame) -> DataFrame:
                          where=F.col("outcome_ts").isNull())
 
 
+def observed_outcomes(actions: DataFrame, orders: DataFrame, payments: DataFrame, events: DataFrame,
+                      days: int = 14) -> DataFrame:
+    """One outcome row per action whose window of ``days`` ends no later than the last event.
+
+    A customer responded with an order or any event after the action and within
+    the window. The last event up to the window's end decides that, so events
+    never multiply actions or orders; orders and their payments are summed apart.
+    """
+    ends = F.timestamp_micros(F.unix_micros("action_ts") + days * MICROS_PER_DAY)
+    covered = events.agg(F.max("event_time").alias("covered"))  # one row
+    actions = (actions.select("intervention_id", "customer_id", "action_ts", ends.alias("outcome_ts"))
+               .join(F.broadcast(covered), F.col("outcome_ts") <= F.col("covered")).drop("covered"))
+    customers = actions.select("customer_id").distinct()
+    clicks = (events.select(F.col("user_id").alias("customer_id"), F.col("event_time").alias("outcome_ts"))
+              .join(customers, "customer_id", "left_semi").distinct().withColumn("last_click", F.col("outcome_ts")))
+    actions = as_of_join(actions, clicks, ["customer_id"], "outcome_ts", block="day")
+    bought = valid_orders(orders).join(customers, "customer_id", "left_semi")
+    paid = payments.join(bought.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+        F.sum("payment_value").alias("paid"))
+    bought = bought.join(paid, "order_id", "left").select("customer_id", "order_purchase_ts", "paid")
+    sales = (actions.select("intervention_id", "customer_id", "action_ts", "outcome_ts").join(bought, "customer_id")
+             .where((F.col("order_purchase_ts") > F.col("action_ts")) & (F.col("order_purchase_ts") <= F.col("outcome_ts")))
+             .groupBy("intervention_id").agg(F.sum("paid").alias("revenue"), F.lit(True).alias("converted")))
+    converted = F.coalesce("converted", F.lit(False))
+    clicked = F.coalesce(F.col("last_click") > F.col("action_ts"), F.lit(False))
+    return actions.join(sales, "intervention_id", "left").select(
+        "intervention_id", (converted | clicked).alias("responded"), converted.alias("converted_14d"),
+        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue_14d"), "outcome_ts", F.lit("observed").alias("outcome_source"))
+
+
 def response_propensity(log: DataFrame) -> DataFrame:
     """Expected response, conversion and 14-day revenue of each logged action."""
     return (log.select("intervention_id", rules.propensity().alias("_p"))

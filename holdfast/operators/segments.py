@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.rules import segment_label
-from holdfast.operators.features import panel_rows_at
+from holdfast.operators.asof import as_of_join
+from holdfast.operators.features import NO_ORDER_RECENCY
 from holdfast.schemas import MONEY
 
 
@@ -27,12 +28,26 @@ def features_as_of(daily: DataFrame, months: DataFrame) -> DataFrame:
     The panel runs densely from each customer's first to last active day, so
     that row is the one on the month end or, when the panel stops earlier,
     the customer's last row; customers whose panel starts after a month end
-    are absent from it. The values come straight from the sparse daily table
-    (``features.panel_rows_at``) against the broadcast month table.
+    are absent from it. Trailing sums are the running total on that day less
+    the one 30 days before, and both come from one as-of join with the active
+    days, so no active day meets more than one month.
     """
-    rows = panel_rows_at(daily, months, date_col="month_end", windows=(30,), as_of=True)
-    return rows.select("customer_id", "month_start", "month_end", "feature_date",
-                       "recency_days", "f_30", "m_30")
+    order = Window.partitionBy("customer_id").orderBy("feature_date")
+    running = daily.select("customer_id", "feature_date", F.sum("daily_orders").over(order).alias("orders"),
+                           F.sum("daily_gmv").over(order).alias("gmv"),
+                           F.max(F.when(F.col("daily_orders") > 0, F.col("feature_date"))).over(order).alias("last_order"))
+    spans = daily.groupBy("customer_id").agg(F.min("feature_date").alias("first"), F.max("feature_date").alias("last"))
+    # months has a handful of rows.
+    wanted = spans.join(F.broadcast(months), F.col("first") <= F.col("month_end")).select(
+        "customer_id", "month_start", "month_end", F.least("month_end", "last").alias("day"))
+    days = wanted.withColumn("feature_date", F.explode(F.array("day", F.date_sub("day", 30))))
+    found = as_of_join(days, running, ["customer_id"], "feature_date")
+    on_day = F.col("feature_date") == F.col("day")
+    change = lambda c: F.sum(F.when(on_day, F.col(c)).otherwise(-F.col(c)))
+    recency = F.datediff("day", F.max(F.when(on_day, F.col("last_order"))))
+    return found.groupBy("customer_id", "month_start", "month_end", "day").agg(
+        F.coalesce(recency, F.lit(NO_ORDER_RECENCY)).cast("int").alias("recency_days"),
+        change("orders").cast("long").alias("f_30"), change("gmv").cast(MONEY).alias("m_30")).withColumnRenamed("day", "feature_date")
 
 
 def monthly_segments(as_of: DataFrame) -> DataFrame:

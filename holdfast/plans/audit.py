@@ -7,10 +7,11 @@ import functools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import audit
+from holdfast.operators import audit, sessions
 from holdfast.plans.cleaning import KEYED_FEEDS, raw_key_violations
 from holdfast.plans.common import ShopData
 from holdfast.schemas import CLEAN_TABLES
+from holdfast.sources import sinks
 
 NUMERIC_COLUMNS = {
     "order_items": ("order_items", ("price", "freight_value")),
@@ -234,3 +235,31 @@ def _long_form(section: str, df: DataFrame, table: str | None, column: str | Non
     return df.select(F.lit(section).alias("section"), name(table).alias("table_name"), name(column).alias("column_name"),
                      name(item).alias("item"), F.explode(results).alias("m")).select(
         "section", "table_name", "column_name", "item", "m.*")
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """The clickstream as visitor sessions; stores them and a summary of the events per session."""
+    data = ShopData(spark, data_dir)
+    found = sinks.replace(sessions.visitor_sessions(data.clean("events"), gap_minutes), f"{data.store}/visitor_sessions")
+    sinks.replace(audit.activity_summary(found, count_name="n_sessions"), f"{data.store}/reports/events_per_session")
+    return found
+
+
+def feed_volume_anomalies(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Days on which orders, reviews or clicks are unusually few or many, given the days before."""
+    data = ShopData(spark, data_dir)
+    return audit.volume_anomalies({
+        "orders": (data.clean("orders"), "order_purchase_ts"), "reviews": (data.clean("reviews"), "review_creation_date"),
+        "events": (data.clean("events"), "event_time")}, days)
+
+
+def id_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer and product id that any table mentions, and which tables know it."""
+    data = ShopData(spark, data_dir)
+    spots = {"customer": (("customers", "customer_id"), ("orders", "customer_id"), ("events", "user_id")),
+             "product": (("products", "product_id"), ("order_items", "product_id"), ("events", "product_id"))}
+    found = [audit.reconcile_ids({flag: (data.clean(table), column) for flag, (table, column)
+                                  in zip(("in_master", "in_orders", "in_events"), places)})
+             .select(F.lit(kind).alias("id_type"), "id", "in_master", "in_orders", "in_events")
+             for kind, places in spots.items()]
+    return found[0].unionByName(found[1])

@@ -886,3 +886,69 @@ SELECT DISTINCT action_ts, model_version,
        'run_' || substr(md5(epoch_us(action_ts)::VARCHAR || ':' || coalesce(model_version, '')), 1, 10) AS run_id
 FROM retention_log
 """
+
+VISITOR_SESSIONS_SQL = f"""WITH {CLEAN_EVENTS_CTE},
+marked AS (
+  SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+                      <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM c_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_time) AS session FROM marked)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS n_events,
+       count(DISTINCT product_id) AS n_products, count(DISTINCT transaction_id) AS n_orders
+FROM numbered GROUP BY user_id, session"""
+
+FEED_VOLUME_ANOMALIES_SQL = f"""WITH {CLEAN_ORDERS_CTE}, {CLEAN_REVIEWS_CTE}, {CLEAN_EVENTS_CTE},
+stamps AS (
+  SELECT 'orders' AS feed, {_utc_date('order_purchase_ts')} AS day FROM c_orders
+  UNION ALL SELECT 'reviews', {_utc_date('review_creation_date')} FROM c_reviews
+  UNION ALL SELECT 'events', {_utc_date('event_time')} FROM c_events),
+days AS (SELECT feed, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM stamps GROUP BY feed),
+counts AS (SELECT d.feed, d.day, count(s.day) AS n FROM days d LEFT JOIN stamps s ON s.feed = d.feed AND s.day = d.day GROUP BY 1, 2),
+before AS (
+  SELECT feed, day, n, count(*) OVER w AS known, quantile_cont(n, 0.25) OVER w AS q1, quantile_cont(n, 0.75) OVER w AS q3
+  FROM counts WINDOW w AS (PARTITION BY feed ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+fences AS (SELECT *, CASE WHEN known = 28 THEN q1 - 1.5 * (q3 - q1) END AS low,
+                  CASE WHEN known = 28 THEN q3 + 1.5 * (q3 - q1) END AS high FROM before)
+SELECT feed, day AS feature_date, n AS n_rows, low, high, n < low OR n > high AS is_anomaly FROM fences"""
+
+ID_RECONCILIATION_SQL = f"""WITH {CLEAN_CUSTOMERS_CTE}, {CLEAN_PRODUCTS_CTE}, {CLEAN_ORDERS_CTE}, {CLEAN_ITEMS_CTE}, {CLEAN_EVENTS_CTE},
+mentions AS (
+  SELECT 'customer' AS id_type, customer_id AS id, 1 AS spot FROM c_customers
+  UNION ALL SELECT 'customer', customer_id, 2 FROM c_orders
+  UNION ALL SELECT 'customer', user_id, 3 FROM c_events
+  UNION ALL SELECT 'product', product_id, 1 FROM c_products
+  UNION ALL SELECT 'product', product_id, 2 FROM c_items
+  UNION ALL SELECT 'product', product_id, 3 FROM c_events)
+SELECT id_type, id, bool_or(spot = 1) AS in_master, bool_or(spot = 2) AS in_orders, bool_or(spot = 3) AS in_events
+FROM mentions WHERE id IS NOT NULL GROUP BY id_type, id"""
+
+LOAD_TABLE_SQL = CLEAN_REVIEWS_SQL
+
+OBSERVED_ACTION_OUTCOMES_SQL = f"""WITH {CLEAN_ORDERS_CTE}, {CLEAN_PAYMENTS_CTE}, {CLEAN_EVENTS_CTE},
+acts AS (SELECT intervention_id, customer_id, action_ts, action_ts + INTERVAL 336 HOUR AS ends
+         FROM retention_log WHERE outcome_ts IS NULL),
+judged AS (SELECT * FROM acts WHERE ends <= (SELECT max(event_time) FROM c_events)),
+sales AS (
+  SELECT j.intervention_id, count(DISTINCT o.order_id) AS orders, sum(p.payment_value) AS paid
+  FROM judged j JOIN c_valid o ON o.customer_id = j.customer_id AND o.order_purchase_ts > j.action_ts AND o.order_purchase_ts <= j.ends
+  LEFT JOIN c_payments p ON p.order_id = o.order_id GROUP BY 1),
+clicks AS (
+  SELECT DISTINCT j.intervention_id FROM judged j
+  JOIN c_events e ON e.user_id = j.customer_id AND e.event_time > j.action_ts AND e.event_time <= j.ends)
+SELECT j.intervention_id, s.orders IS NOT NULL OR c.intervention_id IS NOT NULL AS responded, s.orders IS NOT NULL AS converted_14d,
+       CAST(coalesce(s.paid, 0) AS DECIMAL(18,2)) AS revenue_14d, j.ends AS outcome_ts, 'observed' AS outcome_source
+FROM judged j LEFT JOIN sales s USING (intervention_id) LEFT JOIN clicks c USING (intervention_id)"""
+
+WINBACK_RECOMMENDATIONS_SQL = f"""WITH {COPURCHASE_CTES}, {CLEAN_ORDERS_CTE}, {LATEST_SCORE_CTE},
+at_risk AS (SELECT customer_id FROM latest WHERE churn_probability_90d >= 0.5 AND NOT isnan(churn_probability_90d)),
+bought AS (SELECT DISTINCT o.customer_id, i.product_id FROM c_valid o JOIN c_items i USING (order_id)
+           WHERE o.customer_id IN (SELECT customer_id FROM at_risk) AND i.product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS lines FROM c_items WHERE product_id IS NOT NULL GROUP BY 1),
+scores AS (SELECT b.customer_id, p.product_b AS product_id, CAST(sum(p.n) AS BIGINT) AS score
+           FROM bought b JOIN pairs p ON p.product_a = b.product_id GROUP BY 1, 2),
+ranked AS (
+  SELECT r.customer_id, s.product_id, coalesce(x.score, 0) AS score, CAST(row_number() OVER (
+           PARTITION BY r.customer_id ORDER BY coalesce(x.score, 0) DESC, s.lines DESC, s.product_id) AS INTEGER) AS rank
+  FROM at_risk r CROSS JOIN sold s LEFT JOIN scores x ON x.customer_id = r.customer_id AND x.product_id = s.product_id
+  WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.customer_id = r.customer_id AND b.product_id = s.product_id))
+SELECT customer_id, rank, product_id, score FROM ranked WHERE rank <= 5"""

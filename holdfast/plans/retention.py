@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import utc_date
 from holdfast.operators import interventions as iv
 from holdfast.operators import recommend
+from holdfast.operators.clean import valid_orders
 from holdfast.plans.common import ShopData
 from holdfast.schemas import LOG_COLUMNS, LOG_REQUIRED, OUTCOME_COLUMNS
 from holdfast.session import shared_dir
@@ -198,6 +199,31 @@ def record_intervention_outcomes(spark: SparkSession, data_dir: str) -> DataFram
     return log.join(data.raw("retention_log").select("intervention_id"), "intervention_id", "left_semi")
 
 
+def observed_action_outcomes(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """What customers did within ``days`` of each pending action, from orders and clicks.
+
+    Only actions whose window the clickstream covers are judged. The outcomes are
+    also written into the pending rows of the stored action log.
+    """
+    data = ShopData(spark, data_dir)
+    outcomes = sinks.replace(
+        iv.observed_outcomes(iv.pending(data.raw("retention_log")), data.clean("orders"), data.clean("payments"),
+                             data.clean("events"), days), f"{data.store}/observed_outcomes")
+    _store_log(data, iv.record_outcomes(_action_log(data), outcomes))
+    return outcomes
+
+
+def winback_recommendations(spark: SparkSession, data_dir: str, k: int = 5, risk: float = 0.5) -> DataFrame:
+    """``k`` products for each customer at risk of leaving, by what is bought together with their own purchases."""
+    data = ShopData(spark, data_dir)
+    latest = iv.latest_score(data.raw("churn_scores"))
+    at_risk = latest.where((F.col("churn_probability_90d") >= risk) & ~F.isnan("churn_probability_90d")).select("customer_id")
+    items = data.clean("order_items")
+    bought = (valid_orders(data.clean("orders")).select("order_id", "customer_id").join(at_risk, "customer_id", "left_semi")
+              .join(items, "order_id").where("product_id IS NOT NULL").select("customer_id", "product_id").distinct())
+    return recommend.recommend_from_pairs(at_risk, bought, recommend.copurchase_pairs(items), items, k)
+
+
 def intervention_response_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected response, conversion and revenue of each logged action."""
     return iv.response_propensity(ShopData(spark, data_dir).raw("retention_log"))
