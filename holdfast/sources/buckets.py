@@ -10,13 +10,21 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from holdfast.functions.columns import one_row_per_key
 
 
+def _layout(spark: SparkSession, path: str) -> Row | None:
+    """The number of buckets, keys and columns of the table at ``path``."""
+    try:
+        return spark.read.schema("buckets int, keys array<string>, columns string").json(f"{path}_layout").first()
+    except AnalysisException:
+        return None
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -25,10 +33,7 @@ def stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None."""
     name = "bucketed_" + hashlib.md5(path.encode()).hexdigest()
     if not spark.catalog.tableExists(name):
-        try:
-            spec = spark.read.schema("buckets int, keys array<string>, columns string").json(f"{path}_layout").first()
-        except AnalysisException:
-            return None
+        spec = _layout(spark, path)
         if spec is None:
             return None
         keys, location = ", ".join(map(_quoted, spec["keys"])), path.replace("'", "\\'")
@@ -47,9 +52,17 @@ def create(batch: DataFrame, path: str, keys: Sequence[str], buckets: int | None
     return stored(spark, path)
 
 
-def unknown_rows(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row of ``batch`` for each key that ``table`` lacks; NULL keys are equal to each other."""
-    fresh, known = one_row_per_key(batch, keys), table.select(*keys)
+def unknown_rows(batch: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """One row of ``batch`` for each key that the table at ``path`` lacks; NULL keys are equal to each other.
+
+    The batch is dealt into as many parts as the table has buckets, whatever the
+    session's own number of partitions, or Spark would rather move the table. It is
+    reduced before that, so a key with very many rows doesn't burden one part, and
+    once more after it, which keeps the join behind the dealing.
+    """
+    spark = batch.sparkSession
+    fresh = one_row_per_key(one_row_per_key(batch, keys).repartition(_layout(spark, path)["buckets"], *keys), keys)
+    known = stored(spark, path).select(*keys)
     whole = F.lit(True)
     for key in keys:
         whole &= F.col(key).isNotNull()
@@ -71,5 +84,5 @@ def insert_new(batch: DataFrame, path: str, keys: Sequence[str], buckets: int |
     if table is None:
         table = create(batch, path, keys, buckets)
     name = "bucketed_" + hashlib.md5(path.encode()).hexdigest()
-    unknown_rows(batch, table, keys).select(*table.columns).write.insertInto(name)
+    unknown_rows(batch, path, keys).select(*table.columns).write.insertInto(name)
     return spark.table(name)
