@@ -27,11 +27,17 @@ from holdfast.llm.sampling import sample_of_each_label
 
 TRIGRAMS = 1 << 16      # hashed byte trigrams of a model
 SAMPLE_ROWS = 1_000     # declared texts of each language that its model is fitted on
-LEAST_TEXTS = 10        # sampled texts that give a language a model, whatever its share
-LEAST_SHARE = 0.002     # of a small sample, from which fewer texts do
+BUSY_SHARE = 0.001      # part of all documents from which a host's prior is sent to every task; at most 1,000 hosts have it
 DEPENDENCE = 8.0        # overlapping trigrams count as independent after division by this
 PSEUDO = 5.0            # documents that the level above counts for in a smoothed prior
 UNDETERMINED = "und"
+# The two-letter language codes of ISO 639; other declarations count as none.
+CODES = """
+aa ab ae af ak am an ar as av ay az ba be bg bh bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo es et eu
+fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka kg ki kj kk kl km kn
+ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng nl nn no nr nv ny oc oj om or os
+pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su sv sw ta te tg th ti tk tl tn to tr ts tt tw
+ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu""".split()
 
 NUMBERS = re.compile(rb"[^\s]*[0-9][^\s]*")  # words with a digit tell nothing of the language
 LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -47,13 +53,10 @@ def trigram_places(text: bytes) -> np.ndarray:
 
 def fit_models(texts: list[bytes], labels: list[str]) -> tuple[list[str], np.ndarray]:
     """Languages in order, and the log probability of each trigram; the last column is the undetermined one."""
-    names, sizes = np.unique(labels, return_counts=True)
-    least = min(LEAST_TEXTS, LEAST_SHARE * len(labels))
-    names = [str(n) for n, size in zip(names, sizes) if size >= least and n != UNDETERMINED]
+    names = sorted(set(labels))
     counts = np.full((TRIGRAMS, len(names) + 1), 0.05)
     for text, label in zip(texts, labels):
-        if label in names:
-            counts[:, names.index(label)] += np.bincount(trigram_places(text), minlength=TRIGRAMS)
+        counts[:, names.index(label)] += np.bincount(trigram_places(text), minlength=TRIGRAMS)
     counts[:, -1] = 1
     return [*names, UNDETERMINED], np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
@@ -99,7 +102,11 @@ def _smoothed(sums: Column, above: Column) -> Column:
 
 
 def host_priors(scored: DataFrame, size: int) -> DataFrame:
-    """``host, prior``: language shares of each host, smoothed by domain, address suffix and corpus."""
+    """``host, prior, busy``: language shares of each host, smoothed by domain, address suffix and corpus.
+
+    ``busy`` marks hosts with at least ``BUSY_SHARE`` of all documents.
+    """
+    total = lambda sums: F.aggregate(sums, F.lit(0.0), lambda a, b: a + b)
     labels = F.split("host", r"\.")
     hosts = _sums(["host"], scored, size, "text_share").withColumn(
         "domain", F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), ".")).withColumn(
@@ -107,10 +114,11 @@ def host_priors(scored: DataFrame, size: int) -> DataFrame:
     domains = _sums(["domain", "suffix"], hosts, size, "sums")
     suffixes = _sums(["suffix"], domains, size, "sums")
     corpus = _sums([], suffixes, size, "sums").select(
-        _smoothed(F.col("sums"), F.array(*[F.lit(1.0 / size)] * size)).alias("above"))
-    suffixes = suffixes.crossJoin(F.broadcast(corpus)).select("suffix", _smoothed(F.col("sums"), F.col("above")).alias("above"))
-    domains = domains.join(suffixes, "suffix").select("domain", _smoothed(F.col("sums"), F.col("above")).alias("above"))
-    return hosts.join(domains, "domain").select("host", _smoothed(F.col("sums"), F.col("above")).alias("prior"))
+        total(F.col("sums")).alias("all"), _smoothed(F.col("sums"), F.array(*[F.lit(1.0 / size)] * size)).alias("above"))
+    suffixes = suffixes.crossJoin(F.broadcast(corpus)).select("suffix", "all", _smoothed(F.col("sums"), F.col("above")).alias("above"))
+    domains = domains.join(suffixes, "suffix").select("domain", "all", _smoothed(F.col("sums"), F.col("above")).alias("above"))
+    return hosts.join(domains, "domain").select("host", _smoothed(F.col("sums"), F.col("above")).alias("prior"),
+                                                (total(F.col("sums")) >= BUSY_SHARE * F.col("all")).alias("busy"))
 
 
 def declaration_odds(scored: DataFrame, size: int) -> DataFrame:
@@ -134,9 +142,10 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     evidence suggests. A NULL declaration or host is a value of its own. Rows
     that repeat an id are judged each by itself. Other columns are not read.
     """
+    code = F.lower(F.regexp_extract(F.coalesce(F.col(declared_col), F.lit("")), r"^\s*([A-Za-z]*)", 1))
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
-        F.lower(F.regexp_extract(F.coalesce(F.col(declared_col), F.lit("")), r"^\s*([A-Za-z]*)", 1)).alias("declared"),
+        F.when(code.isin(CODES), code).otherwise("").alias("declared"),
         F.lower(F.coalesce(F.col(host_col).cast("string"), F.lit(""))).alias("host"))
     labels = texts.where("declared <> ''").select("id", F.col("declared").alias("label"))
     names, model = fit_on_sample(sample_of_each_label(texts, labels, rows))
@@ -149,8 +158,13 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     weighed = texts.mapInPandas(weigh, "id long, declared string, host string, weights array<double>, blank boolean")
     scored = checkpointed(weighed.withColumn("text_share", _shares(F.col("weights"))))
-    joined = (scored.join(declaration_odds(scored, len(names)), "declared")
-              .join(host_priors(scored, len(names)), "host"))
+    # At most one row for each code and one without.
+    declared = scored.join(F.broadcast(declaration_odds(scored, len(names))), "declared")
+    # The hosts with very many documents are few, so their priors go to the documents; the others meet by host.
+    priors = checkpointed(host_priors(scored, len(names)))
+    busy = F.broadcast(priors.where("busy").drop("busy"))
+    joined = declared.join(busy, "host").unionByName(
+        declared.join(busy, "host", "left_anti").join(priors.where("NOT busy").drop("busy"), "host"))
     fused = F.zip_with(F.zip_with("weights", "odds", lambda a, b: a + b), "prior", lambda a, b: a + F.log(b))
     known = F.array(*[F.lit(n) for n in names])
     out = joined.select("id", "blank", _shares(fused).alias("shares"))

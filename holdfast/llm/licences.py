@@ -6,10 +6,15 @@ shares at most ``n`` of a template's ``k``, so to reach the coefficient ``d`` it
 has between ``k * d / (2 - d)`` and ``k * (2 - d) / d`` bigrams and shares at
 least the former number. Places with fewer of the template's bigrams close
 together are left out at once.
+
+Short notices of different licences are near each other too. So a passage only
+counts for a notice if it has the same telling words: names of licences, version
+numbers, and words such as NonCommercial.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,23 +72,46 @@ def gnu_headers(licence: str, name: str, version: str, work: str = "program") ->
     return (licence, later), (licence, only), (licence, f"{later} {rest}")
 
 
+# Licences with versions: identifier, full name, versions.
+VERSIONED = (
+    ("Apache", "Apache License", ("2.0", "1.1", "1.0")),
+    ("GPL", "GNU General Public License", ("3.0", "2.0", "1.0")),
+    ("LGPL", "GNU Lesser General Public License", ("3.0", "2.1")),
+    ("AGPL", "GNU Affero General Public License", ("3.0",)),
+    ("MPL", "Mozilla Public License", ("2.0", "1.1")),
+)
+# Creative Commons licences: identifier and full name; and how their versions are called.
+CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+CC_VERSIONS = (("4.0", "International"), ("3.0", "Unported"))
+SHORT_NAMES = (("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+               ("BSD-3-Clause", "BSD 3-Clause License"), ("Unlicense", "The Unlicense"))
+
+
+def name_notices() -> tuple[tuple[str, str], ...]:
+    """Notices that call a licence by its name or identifier."""
+    found = [(key, f"Licensed under the {name}") for key, name in SHORT_NAMES[:4]] + list(SHORT_NAMES[2:4])
+    for key, name, versions in VERSIONED:
+        for version in versions:
+            number = version.removesuffix(".0")
+            found += [(f"{key}-{version}", notice) for notice in (
+                f"licensed under the {name}, version {number}", f"{name}, version {number}", f"{name} v{number}")]
+    for key, name in CREATIVE_COMMONS:
+        for version, kind in CC_VERSIONS:
+            found += [(f"CC-{key}-{version}", f"Creative Commons {name} {version} {kind} License"),
+                      (f"CC-{key}-{version}", f"Licensed under CC {key} {version}")]
+    known = dict.fromkeys([key for key, _ in (*SHORT_NAMES, *found)] + ["CC0-1.0"])
+    return (*found, *((key, f"SPDX-License-Identifier: {key}") for key in known))
+
+
 # Licence identifiers, the notices by which texts refer to them, and short licences as a whole.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("MIT", MIT_GRANT),
     ("MIT", f"{MIT_GRANT} {MIT_REST}"),
-    ("MIT", "Licensed under the MIT License"),
     ("ISC", ISC_GRANT),
     ("ISC", f"{ISC_GRANT} {ISC_REST}"),
     ("BSD-3-Clause", PERMITTED),
@@ -96,8 +124,27 @@ TEMPLATES = (
     *gnu_headers("AGPL-3.0", "Affero General Public License", "3"),
     # A notice without a version leaves the choice of it open.
     ("GPL-1.0-or-later", "licensed under the GNU General Public License"),
+    *name_notices(),
 )
 
+NOTICE_WORDS = 20  # templates up to this length must agree in their telling words
+SAME_WORDS = {b"nc": b"noncommercial", b"sa": b"sharealike", b"nd": b"noderivatives", b"noderivs": b"noderivatives"}
+TELLING = {*SAME_WORDS.values(), *b"lesser affero apache mozilla mit isc bsd gpl lgpl agpl mpl unlicense cc0".split()}
+VERSION = re.compile(rb"v?([0-9]+)")
+
+
+def telling_words(words: list[bytes], start: int = 0, end: int | None = None) -> set[bytes]:
+    """The telling words from ``start`` to ``end`` and in a version right behind; zeros don't count."""
+    found, end = set(), len(words) if end is None else end
+    for place in range(start, min(end + 4, len(words))):
+        word, number = SAME_WORDS.get(words[place], words[place]), VERSION.fullmatch(words[place])
+        if place >= end and not number and word not in (b"v", b"version"):
+            break
+        if number or word in TELLING:
+            found.add(number[1] if number else word)
+    return found - {b"0"}
+
+
 _SPACED = bytes(c if chr(c).isalnum() and c < 128 or c >= 128 else 32 for c in range(256))
 
 
@@ -115,8 +162,9 @@ class TemplateScanner:
         self.number = {w: i + 1 for i, w in enumerate(sorted({w for ws in words for w in ws}))}
         pairs = [self.pairs(np.array([self.number[w] for w in known])) for known in words]
         self.known = np.unique(np.concatenate(pairs))
-        self.templates = [(name, len(p), np.bincount(np.searchsorted(self.known, p), minlength=len(self.known)))
-                          for (name, _), p in zip(templates, pairs)]
+        self.templates = [(name, len(p), np.bincount(np.searchsorted(self.known, p), minlength=len(self.known)),
+                           telling_words(known) if len(known) <= NOTICE_WORDS else None)
+                          for (name, _), p, known in zip(templates, pairs, words)]
 
     def pairs(self, numbers: np.ndarray) -> np.ndarray:
         """One number for each two neighbouring words; 0 where a word is in no template."""
@@ -131,6 +179,8 @@ class TemplateScanner:
         fewest = size * self.least / (2 - self.least) - 1e-9
         longest = int(size * (2 - self.least) / self.least + 1e-9)
         held = times[bigrams] > 0
+        if np.count_nonzero(held) < fewest:
+            return
         places, bigrams = places[held], bigrams[held]
         ends = np.searchsorted(places, places + longest)
         starts = np.flatnonzero(ends - np.arange(len(places)) >= fewest)
@@ -162,8 +212,9 @@ class TemplateScanner:
         bigrams = np.minimum(np.searchsorted(self.known, pairs[places]), len(self.known) - 1)
         held = self.known[bigrams] == pairs[places]
         places, bigrams = places[held], bigrams[held]
-        found = [(*passage, name) for name, size, times in self.templates
-                 for passage in self.near(places, bigrams, size, times)]
+        found = [(*passage, name) for name, size, times, telling in self.templates
+                 for passage in self.near(places, bigrams, size, times)
+                 if telling is None or telling == telling_words(words, -passage[2], -passage[2] + passage[3] + 1)]
         chosen, taken = [], np.zeros(len(words), bool)
         for _, dice, start, length, name in sorted(found, reverse=True):
             passage = taken[-start:-start + length + 1]

@@ -33,8 +33,10 @@ def path_of(rest: Column) -> Column:
 
 
 def address_of(rest: Column) -> Column:
-    """What identifies a page: host, path and query, without scheme and fragment."""
-    return F.concat(host_of(rest), F.regexp_extract(rest, r"^[^/?#]*([^#]*)", 1))
+    """What identifies a page: host, path (``/`` if empty) and query, without scheme and fragment."""
+    behind = F.regexp_extract(rest, r"^[^/?#]*([^#]*)", 1)
+    root = F.when((rest != "") & ~behind.startswith("/"), "/").otherwise("")
+    return F.concat(host_of(rest), root, behind)
 
 
 def without_dots(path: Column) -> Column:

@@ -25,11 +25,13 @@ def test_url_rules_and_aliases(spark):
              (8, "http://alias.com/1#top", link.format("https://bad.org/z")),
              (9, "http://far.com/1", '<meta http-equiv="refresh" content="0; url=//alias.com/1">'),
              (10, "http://both.com/1", link.format("http://bad.org/ok/2") + '<META http-equiv=refresh content="0;URL=http://bad.org/q">'),
-             (11, "http://bad.org/w", link.format("/ok/3")), (12, "http://far.com/1", None)]
+             (11, "http://bad.org/w", link.format("/ok/3")), (12, "http://far.com/1", None),
+             (13, "http://bare.com", None), (14, "http://bare.com/", link.format("http://bad.org")), (15, "http://bare.com?q", None)]
     found = {r.id: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
     assert (found[1].host, found[1].path, found[1].rule) == ("www.bad.org", "/a", "bad.org/")
-    assert [found[i].verdict for i in range(1, 13)] == [
-        "block", "allow", "allow", "allow", "allow", "allow", "block", "block", "block", "allow", "block", "block"]
+    assert [found[i].verdict for i in range(1, 16)] == [
+        "block", "allow", "block", "allow", "allow", "allow", "block", "block", "block", "allow", "block", "block",
+        "block", "block", "allow"]  # a bare host is its root page
     assert (found[4].host, found[5].path, found[8].rule) == ("", "", None)
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), rules).count() == 0
 
@@ -109,13 +111,23 @@ def test_rare_languages_have_a_model(spark):
     assert {r.id for r in found.where("language = 'fi' AND accepted").collect()} == {r[0] for r in rows if r[2] == "fi"}
 
 
+def test_few_texts_and_junk_declarations(spark):
+    rng = random.Random(7)
+    words = {"en": "the of and thing with that from".split(), "fi": "joka hän mutta niin kuin ovat myös".split()}
+    text = lambda lang: " ".join(rng.choice(words[lang]) for _ in range(40))
+    rows = [(i, text("en"), "en" if i % 3 else f"junk{chr(97 + i % 26)}", "busy" if i % 2 else f"h{i}.org") for i in range(2000)]
+    rows += [(5000 + i, text("fi"), "fi-FI", "busy") for i in range(2)]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(found) == len(rows) and all(r.accepted and r.language == ("fi" if r.id >= 5000 else "en") for r in found)
+
+
 def test_licence_notices(spark):
     rows = [(i, f"Some words before. {notice.upper()}! The end of it.") for i, (_, notice) in enumerate(TEMPLATES)]
-    rows += [(100, None), (101, ""), (102, "the license of the software and the terms"), (103, "a " * 50_000 + TEMPLATES[0][1])]
+    rows += [(1000, None), (1001, ""), (1002, "the license of the software and the terms"), (1003, "a " * 50_000 + TEMPLATES[0][1])]
     found = {r.id: r.found for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [[x.licence for x in found[i]] for i in range(len(TEMPLATES))] == [[name] for name, _ in TEMPLATES]
-    assert found[0][0].start == 3 and found[103][0].start == 50_000
-    assert found[100] == found[101] == found[102] == []
+    assert found[0][0].start == 3 and found[1003][0].start == 50_000
+    assert found[1000] == found[1001] == found[1002] == []
 
 
 def test_shortened_licence_notices(spark):
@@ -145,6 +157,23 @@ def test_whole_licences_and_headers():
     assert scan("Licensed under the GNU General Public License.") == ["GPL-1.0-or-later"]
 
 
+def test_notices_that_differ_in_one_word():
+    scan = TemplateScanner(TEMPLATES, 0.8)
+    for text, licence in (
+            ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+            ("a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+            ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "CC-BY-NC-ND-4.0"),
+            ("Creative Commons Attribution 3.0 Unported License", "CC-BY-3.0"), ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+            ("GNU General Public License v3", "GPL-3.0"), ("Licensed under the GNU General Public License version 2", "GPL-2.0"),
+            ("Licensed under the GNU General Public License", "GPL-1.0-or-later"), ("GNU Lesser General Public License v2.1", "LGPL-2.1"),
+            ("Licensed under the Apache License, Version 1.1", "Apache-1.1"), ("Licensed under the Apache License 2.0", "Apache-2.0"),
+            ("Apache License, Version 2.0", "Apache-2.0"), ("SPDX-License-Identifier: MIT", "MIT"), ("BSD 3-Clause License", "BSD-3-Clause"),
+            ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("SPDX-License-Identifier: Other", None),
+            ("This is free and unencumbered software released into the public domain.", "Unlicense")):
+        found = scan(f"Some words before. {text}. And after it.".encode())
+        assert [name for name, *_ in found] == [licence] * (licence is not None), (text, found)
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
