@@ -124,3 +124,22 @@ def test_risk_alerts_over_several_deliveries(spark, tmp_path):
     found = stream.latest_rows(spark, sink, stream.ALERT_SCHEMA).withColumn("ms", F.unix_millis("first_event_time")).collect()
     assert {(r.customer_id, r.feature_date, r.churn_probability_90d, r.ms, r.n_events) for r in found} == {
         ("a", date(5), 0.7, at(6, 0), 4), ("a", date(20), 0.5, at(21, 3), 1)}
+
+
+def test_best_sellers_are_not_spread_over_all_their_buyers(spark):
+    """Short list heads give the same partners as whole lists, ties and exhausted lists included."""
+    count = lambda a, b: 1 + (a * b) % 7 if (a + b) % 3 else 1
+    partners = [(a, b, count(a, b)) for a in range(1, 8) for b in range(1, 40) if a != b and (a < 4 or b < 12)]
+    owned = {"one": [1], "two": [1, 2], "many": [1, 2, 3, 5], "light": [6, 7], "none": [99]}
+    pairs = spark.createDataFrame(partners, "product int, place int, n long")
+    bought = spark.createDataFrame([(c, p) for c, ps in owned.items() for p in ps], "customer_id string, product int")
+    expected = set()
+    for customer, products in owned.items():
+        scores = {}
+        for a, b, n in partners:
+            if a in products and b not in products:
+                scores[b] = scores.get(b, 0) + n
+        expected |= {(customer, b, s) for b, s in sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:3]}
+    for depth in (1, 4, 100):
+        got = recommend.best_partners(bought, pairs, 3, depth).collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
