@@ -157,9 +157,22 @@ def key_uniqueness(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFr
     return _union(parts).withColumn("surplus", F.col("n_rows") - F.col("n_keys"))
 
 
+def _row_digest(df: DataFrame) -> Column:
+    """128 bits that stand for a whole row; NULL differs from every value."""
+    def text(c: str, kind: str) -> Column:
+        value = F.unix_micros(c) if kind == "timestamp" else F.col(c) + 0.0 if kind in ("double", "float") else F.col(c)
+        value = value.cast("string")
+        return F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("-"))
+
+    return F.unhex(F.md5(F.concat(*[text(c, kind) for c, kind in df.dtypes])))
+
+
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, distinct full rows and surplus per table."""
-    return key_uniqueness({n: (df, df.columns) for n, df in tables.items()}) \
+    """Rows, distinct full rows and surplus per table.
+
+    Rows are compared by digest, so their texts are never shuffled.
+    """
+    return key_uniqueness({n: (df.select(_row_digest(df).alias("_row")), ["_row"]) for n, df in tables.items()}) \
         .withColumnRenamed("n_keys", "n_distinct")
 
 
