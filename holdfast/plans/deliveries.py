@@ -30,8 +30,6 @@ from holdfast.operators import clean, features, recommend
 from holdfast.schemas import CLEAN_TABLES, MONEY
 from holdfast.sources import buckets, sinks
 
-REACH = max(features.PANEL_WINDOWS)  # days that a panel row looks back
-
 
 def _partition(df: DataFrame, path: str, number: int) -> DataFrame:
     """Store ``df`` as the partition of delivery ``number`` and return the whole table."""
@@ -96,9 +94,8 @@ def changed_spans(changes: DataFrame, number: int) -> DataFrame:
 def changed_panel(changes: DataFrame, spans: DataFrame) -> DataFrame:
     """The panel rows of the customers in ``spans`` from ``since`` on, from the activity of all deliveries."""
     daily = _summed(changes.join(spans.select("customer_id"), "customer_id", "left_semi"))
-    daily = daily.join(spans.select("customer_id", F.date_sub("since", REACH).alias("_since")), "customer_id")
-    panel = features.rolling_features(features.densify(daily, keep_helpers=True, since="_since"))
-    return panel.where(F.col("feature_date") >= F.date_add("_since", REACH)).select(*features.panel_columns())
+    daily = daily.join(spans.select("customer_id", F.col("since").alias("_since")), "customer_id")
+    return features.panel_days(features.panel_spans(daily, since="_since"))
 
 
 def pair_changes(items: DataFrame, number: int) -> DataFrame:
