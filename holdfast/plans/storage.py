@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import clean
+from holdfast.operators import clean, features
 from holdfast.plans.common import ShopData
 from holdfast.sources import sinks
 
@@ -19,15 +19,20 @@ PURCHASE_EVENT_SCHEMA = ("event_time timestamp, customer_id string, product_id s
 def _panel_layout(data: ShopData) -> str:
     path = f"{data.store}/panel_by_month"
     if not sinks.has_layout(data.spark, path):
-        sinks.write_month_layout(data.panel(), path, "feature_date", "customer_id")
+        _write_panel(data, path)
     return path
 
 
+def _write_panel(data: ShopData, path: str) -> None:
+    """Lay the panel out by month: its spans are moved and sorted, its days are made as they are written."""
+    sinks.write_month_layout(data.panel_by_month(), path, "_from", "customer_id", features.panel_days)
+
+
 def panel_time_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel partitioned by month and sorted by customer and date; read it back."""
     data = ShopData(spark, data_dir)
     path = f"{data.store}/panel_by_month"
-    sinks.write_month_layout(data.panel(), path, "feature_date", "customer_id")
+    _write_panel(data, path)
     return sinks.read_months(spark, path).select(*PANEL_KEYS)
 
 
