@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import utc_date
 from holdfast.functions.rules import UNKNOWN
-from holdfast.operators import clean
+from holdfast.operators import clean, features
 from holdfast.operators import interventions as iv
 from holdfast.operators import lifetime, models
 from holdfast.plans.common import ShopData
@@ -89,8 +89,9 @@ def customer_360_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_experience_features(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """Activity velocity, recent review score and recent delivery delay for each row of the panel.
 
-    Reviews and deliveries are summed per customer and day and placed among
-    the customer's panel days, so one window over both gives the recent means.
+    Reviews and deliveries are summed per customer and day and stand beside the
+    customer's activity, so one pass over the days on which anything happened gives
+    all trailing sums.
     """
     data = ShopData(spark, data_dir)
     orders = data.clean("orders")
@@ -103,15 +104,17 @@ def customer_experience_features(spark: SparkSession, data_dir: str, days: int =
     measures = {"stars": F.sum("stars"), "n_stars": F.count("stars"), "delay": F.sum("delay"), "n_delay": F.count("delay")}
     experience = (reviews.unionByName(deliveries).where("feature_date IS NOT NULL").groupBy("customer_id", "feature_date")
                   .agg(*[total.alias(name) for name, total in measures.items()]))
-    panel = data.panel().select("customer_id", "feature_date",
-                                (2 * F.col("events_30") - F.col("events_60")).alias("activity_velocity"))
-    recent = (Window.partitionBy("customer_id").orderBy(F.unix_date("feature_date")).rangeBetween(1 - days, 0))
-    mean = lambda total, n: F.try_divide(F.sum(total).over(recent), F.sum(n).over(recent)).cast("double")
-    return (panel.unionByName(experience, allowMissingColumns=True)
-            .select("customer_id", "feature_date", "activity_velocity",
-                    mean("stars", "n_stars").alias("avg_review_score_recent"),
-                    mean("delay", "n_delay").alias("avg_delay_days_recent"))
-            .where("activity_velocity IS NOT NULL"))
+    activity = data.daily.select("customer_id", "feature_date", "daily_events_total", F.lit(True).alias("active"))
+    both = activity.unionByName(experience, allowMissingColumns=True).groupBy("customer_id", "feature_date").agg(
+        *[F.sum(c).alias(c) for c in ("daily_events_total", *measures)], F.bool_or("active").alias("active"))
+    totals = {"events_30": ("daily_events_total", 30), "events_60": ("daily_events_total", 60),
+              **{f"recent_{name}": (name, days) for name in measures}}
+    mean = lambda name: F.try_divide(f"recent_{name}", f"recent_n_{name}").cast("double")
+    spans = features.steady_spans(both, totals, active=F.col("active")).select(
+        "customer_id", "_from", "_to", "_own", (2 * F.col("events_30") - F.col("events_60")).alias("activity_velocity"),
+        mean("stars").alias("avg_review_score_recent"), mean("delay").alias("avg_delay_days_recent"))
+    return features.each_day(spans).select("customer_id", "feature_date", "activity_velocity", "avg_review_score_recent",
+                                           "avg_delay_days_recent")
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
