@@ -28,6 +28,31 @@ def test_a_pause_of_exactly_the_limit_keeps_the_session(spark):
         ("a", 0, 1, 1, 0), ("a", 60, 4, 2, 2), ("b", 0, 1, 1, 0), ("b", 0, 1, 1, 1)]
 
 
+def test_sessions_over_midnight_against_a_search(spark):
+    """Many short and long pauses; a session may last for days. Ids are counted without a copy of every event."""
+    rng, rows = random.Random(6), []
+    for user in "abcdef":
+        minute = 0
+        for _ in range(300):
+            minute += rng.choice([1, 12, 29, 30, 31, 400]) if user < "d" else rng.choice([20, 30])
+            rows.append((START + dt.timedelta(minutes=minute), user, "view", rng.choice(["p1", "p2", "p3", None]),
+                         rng.choice([None, None, f"t{rng.randrange(9)}"])))
+    expected = []
+    for user in "abcdef":
+        session = []
+        for row in [r for r in rows if r[1] == user] + [None]:
+            if session and (row is None or row[0] - session[-1][0] > dt.timedelta(minutes=30)):
+                ids = [len({r[i] for r in session} - {None}) for i in (3, 4)]
+                expected.append((user, session[0][0].timestamp(), session[-1][0].timestamp(), len(session), *ids))
+                session = []
+            session.append(row)
+    events = spark.createDataFrame(rows, "event_time timestamp, user_id string, event_type string, product_id string, transaction_id string")
+    found = visitor_sessions(events)
+    seconds = [(F.unix_micros(c) / 1e6).alias(c) for c in ("session_start", "session_end")]
+    assert sorted(tuple(r) for r in found.select("user_id", *seconds, "n_events", "n_products", "n_orders").collect()) == expected
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("block", [None, "hour", "month"])
 def test_as_of_join_against_a_search(spark, block):
     rng = random.Random(4)
