@@ -9,7 +9,8 @@ stored under that number and only ever added to:
   for earlier orders included. A customer's history is the sum over deliveries;
 - panel rows: those of customers whose activity changed, from their first changed
   day on. They replace the earlier rows for the same days; all other rows of the
-  panel stay untouched in their files;
+  panel stay untouched in their files. Equal days in a row are stored as one span,
+  so matching them with later deliveries moves the spans and not every day;
 - co-purchase counts: what the changed orders count for now less what they did.
 
 So the work of a delivery grows with its own rows and the customers and orders
@@ -32,8 +33,12 @@ from holdfast.sources import buckets, sinks
 
 
 def _partition(df: DataFrame, path: str, number: int) -> DataFrame:
-    """Store ``df`` as the partition of delivery ``number`` and return the whole table."""
-    sinks.write_table(df.withColumn("delivery", F.lit(number)), path, "overwrite", partition_by=["delivery"])
+    """Store ``df`` as the partition of delivery ``number`` and return the whole table.
+
+    The rows go straight to the partition's folder: a write by partition column
+    would sort all of them by that one value first.
+    """
+    sinks.write_table(df, f"{path}/delivery={number}", "overwrite")
     return _until(df.sparkSession.read.schema(_with_delivery(df)).parquet(path), number)
 
 
@@ -92,10 +97,10 @@ def changed_spans(changes: DataFrame, number: int) -> DataFrame:
 
 
 def changed_panel(changes: DataFrame, spans: DataFrame) -> DataFrame:
-    """The panel rows of the customers in ``spans`` from ``since`` on, from the activity of all deliveries."""
+    """The panel of the customers in ``spans`` from ``since`` on, as spans of equal days, from the activity of all deliveries."""
     daily = _summed(changes.join(spans.select("customer_id"), "customer_id", "left_semi"))
     daily = daily.join(spans.select("customer_id", F.col("since").alias("_since")), "customer_id")
-    return features.panel_days(features.panel_spans(daily, since="_since"))
+    return features.panel_spans(daily, since="_since").withColumn("feature_date", F.col("_from")).drop("_since")
 
 
 def pair_changes(items: DataFrame, number: int) -> DataFrame:
@@ -133,8 +138,8 @@ def stored_panel(spark: SparkSession, store: str) -> DataFrame:
         "customer_id", "delivery", F.max("delivery").over(later).alias("last_delivery"),
         F.min("since").over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("replaced_from"))
     rows = spark.read.parquet(f"{store}/panel").join(spans, ["customer_id", "delivery"])
-    return (rows.where(F.col("replaced_from").isNull() | (F.col("feature_date") < F.col("replaced_from")))
-            .select(*features.panel_columns(), "last_delivery"))
+    kept = rows.withColumn("_to", F.least("_to", F.date_sub("replaced_from", 1))).where("_from <= _to")
+    return features.panel_days(kept, keep=["last_delivery"])
 
 
 def stored_pairs(spark: SparkSession, store: str) -> DataFrame:

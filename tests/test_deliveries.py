@@ -93,6 +93,11 @@ def test_a_delivery_writes_only_changed_days(spark, loaded):
     assert first["a", 2] == day(2).date() and ("v", 2) not in first
 
 
+def test_days_are_made_after_deliveries_are_matched(spark, loaded):
+    plan = deliveries.stored_panel(spark, loaded)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode") < plan.index("Join")
+
+
 def test_a_repeated_delivery_adds_nothing(spark, loaded):
     count = lambda: [deliveries.stored_panel(spark, loaded).count(), spark.read.parquet(f"{loaded}/events").count(),
                      spark.read.parquet(f"{loaded}/payments").count()]
