@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import audit, sessions
-from holdfast.plans.cleaning import KEYED_FEEDS, raw_key_violations
+from holdfast.plans.cleaning import KEYED_FEEDS, raw_key_violations, raw_to_clean_load
 from holdfast.plans.common import ShopData
 from holdfast.schemas import CLEAN_TABLES
 from holdfast.sources import sinks
@@ -187,7 +187,12 @@ def data_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     result of a check is one row: numbers stand in ``value``, all else
     (column types, times) in ``text``. Key violations and price outliers,
     which have their own jobs, are counted per table and flag.
+
+    Nearly every check reads clean tables. They are loaded first if that hasn't
+    happened, so that no feed is cleaned again for each check.
     """
+    if not ShopData(spark, data_dir).loaded:
+        raw_to_clean_load(spark, data_dir)
     violations = raw_key_violations(spark, data_dir).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n_keys"), F.sum("n_rows").alias("n_rows"))
     outliers = price_outliers_iqr(spark, data_dir)
