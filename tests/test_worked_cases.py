@@ -17,6 +17,7 @@ from holdfast.operators import audit, interventions as iv, metrics, recommend
 from holdfast.plans import customers, storage
 from holdfast.plans.common import ShopData
 from holdfast.schemas import RAW_SCHEMAS
+from holdfast.sources import sinks
 
 
 def _ts(day: str, hour: int = 12) -> dt.datetime:
@@ -139,6 +140,50 @@ def test_panel_layout_round_trip_and_month_pruning(spark, shop):
     assert compacted.exceptAll(panel).count() == 0 and panel.exceptAll(compacted).count() == 0
 
 
+def _quiet_shop(spark) -> str:
+    """Customers with few active days in four years, so nearly all panel days are filler."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    days = {"q": ("2020-01-15", "2021-03-01", "2023-12-30"), "p": ("2020-01-20", "2023-12-31"), "r": ("2022-05-05",)}
+    orders = [(f"{c}{d}", c, "delivered", _ts(d), None, None, None, _ts(d)) for c, when in days.items() for d in when]
+    _write_raw(spark, folder, "shop_orders", orders)
+    _write_raw(spark, folder, "order_payments", [(o[0], 1, "credit_card", 1, Decimal(7)) for o in orders])
+    _write_raw(spark, folder, "web_events", [(int(_ts("2023-12-31").timestamp() * 1000), "q", "view", "p1", None)])
+    return folder
+
+
+def _same_rows(a, b) -> bool:
+    b = b.select(*a.columns)
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_compaction_stores_quiet_days_once_and_reads_every_day(spark):
+    folder = _quiet_shop(spark)
+    data = ShopData(spark, folder)
+    panel, path = data.panel(), f"{data.store}/panel_by_month"
+    assert _same_rows(storage.compact_cold_panel(spark, folder), panel.select(*storage.PANEL_KEYS))
+    assert panel.count() > 2800 and sinks.read_months(spark, path).count() < 200
+    assert _same_rows(panel, storage.read_panel(spark, path))
+    moved = {r["month"]: "/_compacted/" in r["location"] for r in sinks.month_manifest(spark, path).collect()}
+    assert len(moved) == 48 and [m for m in sorted(moved) if not moved[m]] == ["2023-12"]
+    may = storage.read_panel_range(spark, path, dt.date(2022, 5, 4), dt.date(2022, 5, 6))
+    assert may.count() == 7
+
+
+def test_compaction_of_a_laid_out_panel_keeps_its_days_in_order(spark):
+    folder = _quiet_shop(spark)
+    data = ShopData(spark, folder)
+    panel, path = data.panel(), f"{data.store}/panel_by_month"
+    storage.panel_time_layout(spark, folder)
+    for _ in range(2):
+        stored = sinks.read_months(spark, path)
+        assert _same_rows(panel, stored)
+        files: dict[str, list] = {}
+        for file, *row in stored.select(F.input_file_name(), "customer_id", "feature_date").collect():
+            files.setdefault(file, []).append(row)
+        assert len(files) >= 48 and all(rows == sorted(rows) for rows in files.values())
+        storage.compact_cold_panel(spark, folder)
+
+
 def test_copurchase_pairs_count_line_pairs(spark):
     items = spark.createDataFrame(
         [("o1", 1, "p1"), ("o1", 2, "p1"), ("o1", 3, "p2"), ("o2", 1, "p1"), ("o2", 2, "p2"),
